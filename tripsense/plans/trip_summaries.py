@@ -55,16 +55,19 @@ def trip_daily_summary_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- DuckDB statements of the same results, over views named after the inputs ---
 
-# Day of a month-first start text: 1-2 digit month, day, hour, minute; 4-digit year.
+# Month-first trip time text as a timestamp: 1-2 digit month, day, hour, minute; 4-digit year.
 _P = r"^ *(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2})"
-TRIP_DAY_SQL = (
-    "cast(try_strptime("
-    f"lpad(regexp_extract(start_text, '{_P}', 1), 2, '0') || '-' || "
-    f"lpad(regexp_extract(start_text, '{_P}', 2), 2, '0') || '-' || "
-    f"regexp_extract(start_text, '{_P}', 3) || ' ' || "
-    f"lpad(regexp_extract(start_text, '{_P}', 4), 2, '0') || ':' || "
-    f"lpad(regexp_extract(start_text, '{_P}', 5), 2, '0'), '%m-%d-%Y %H:%M') as date)"
-)
+
+
+def trip_time_sql(col: str) -> str:
+    """DuckDB expression parsing a month-first trip time text column."""
+    g = [f"regexp_extract({col}, '{_P}', {i})" for i in range(1, 6)]
+    text = f"lpad({g[0]}, 2, '0') || '-' || lpad({g[1]}, 2, '0') || '-' || {g[2]} || ' ' || "
+    text += f"lpad({g[3]}, 2, '0') || ':' || lpad({g[4]}, 2, '0')"
+    return f"try_strptime({text}, '%m-%d-%Y %H:%M')"
+
+
+TRIP_DAY_SQL = f"cast({trip_time_sql('start_text')} as date)"
 
 
 def _mean_sql(s: str, n: str) -> str:

@@ -21,9 +21,23 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when it yields fewer partitions than cores.
+
+    A small input stored as one parquet row group scans as a single task, and
+    the per-row work after it (JSON decoding, time parsing) would then run on
+    one core. Only in that case the rows are redistributed round-robin; a large
+    input already arrives in at least as many splits and is left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table of ``data_dir`` as a DataFrame."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one input table of ``data_dir`` as a DataFrame, spread over the cores if tiny."""
+    return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
 def trip_log(spark: SparkSession, data_dir: str) -> DataFrame:

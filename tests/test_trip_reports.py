@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import math
+import re
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -52,6 +54,23 @@ def test_time_parse_examples(spark):
     assert got == [ok, ok] + [None] * 9
 
 
+_TRIP_RE = re.compile(r"^ *(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2})")
+
+
+def _trip_day(text):
+    """Day of a month-first trip time text, or None."""
+    m = _TRIP_RE.match(text) if text is not None else None
+    if not m:
+        return None
+    month, day, year, hour, minute = map(int, m.groups())
+    if hour > 23 or minute > 59:
+        return None
+    try:
+        return datetime.date(year, month, day)
+    except ValueError:
+        return None
+
+
 def _fold(s: str) -> str:
     d = unicodedata.normalize("NFD", s)
     return "".join(c for c in d if not unicodedata.combining(c)).strip().lower()

@@ -150,3 +150,33 @@ def test_temperature_quantiles(spark, data_dir):
             last = n - vals[::-1].index(v)
             target = math.ceil(q * n)
             assert first - 0.01 * n <= target <= last + 0.01 * n
+
+
+def test_trip_start_conditions(spark, data_dir):
+    assert_same_rows(sb.trip_start_conditions(spark, data_dir), duck_rows(data_dir, sb.TRIP_START_CONDITIONS_SQL))
+
+
+def test_asof_ties_and_buckets(spark):
+    """Made-up readings: same-time ties take the smallest key; earlier buckets carry over."""
+    import datetime as dt
+
+    from tripsense.operators.asof import asof_latest
+
+    t = dt.datetime(2026, 5, 1, 10, 0)
+    left = spark.createDataFrame(
+        [("A", t), ("A", t + dt.timedelta(days=3)), ("B", t), ("A", t - dt.timedelta(days=9)), (None, t)],
+        "k string, at timestamp_ntz",
+    )
+    right = spark.createDataFrame(
+        [("A", t, "s2", 1.0), ("A", t, "s1", 2.0), ("A", t - dt.timedelta(days=2), "s0", 3.0),
+         ("B", t + dt.timedelta(minutes=1), "s9", 4.0), ("A", None, "s8", 5.0)],
+        "loc string, obs timestamp_ntz, sid string, v double",
+    )
+    got = sorted(
+        (r.k, r.at, r.r_sid, r.r_v)
+        for r in asof_latest(left, right, "k", "at", "loc", "obs", "sid", ["v"]).collect()
+    )
+    assert got == sorted([
+        ("A", t, "s1", 2.0), ("A", t + dt.timedelta(days=3), "s1", 2.0), ("B", t, None, None),
+        ("A", t - dt.timedelta(days=9), None, None), (None, t, None, None),
+    ], key=lambda r: tuple((x is None, x) for x in r))

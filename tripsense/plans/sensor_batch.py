@@ -199,3 +199,60 @@ select payload, count(*) n_copies,
   max(published_at) last_published_at
 from sensor_messages group by payload having count(*) >= 2
 """
+
+
+def trip_start_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip with the latest stored reading at its origin at or before its start."""
+    from pyspark.sql import functions as F
+
+    from tripsense.functions.trip_time import parse_trip_time
+    from tripsense.operators.asof import asof_latest
+    from tripsense.sources.inputs import trip_log
+
+    trips = (
+        trip_log(spark, data_dir)
+        .select("start_text", "origin", parse_trip_time("start_text").alias("start_at"))
+        .where(F.col("origin").isNotNull() & F.col("start_at").isNotNull())
+    )
+    joined = asof_latest(
+        trips,
+        sensor_readings(spark, data_dir),
+        left_key="origin",
+        left_time="start_at",
+        right_key="location",
+        right_time="observed_at",
+        right_tiebreak="sensor_id",
+        right_values=["temperature", "humidity"],
+    )
+    return joined.select(
+        "start_text",
+        "origin",
+        "start_at",
+        F.col("r_sensor_id").alias("sensor_id"),
+        F.col("r_temperature").alias("temperature"),
+        F.col("r_humidity").alias("humidity"),
+        F.col("r_observed_at").alias("observed_at"),
+    )
+
+
+TRIP_START_CONDITIONS_SQL = """
+with t as (
+  select start_text, origin, try_strptime(
+    lpad(regexp_extract(start_text, '^ *(\\d{1,2})-(\\d{1,2})-(\\d{4}) (\\d{1,2}):(\\d{1,2})', 1), 2, '0')
+    || '-' || lpad(regexp_extract(start_text, '^ *(\\d{1,2})-(\\d{1,2})-(\\d{4}) (\\d{1,2}):(\\d{1,2})', 2), 2, '0')
+    || '-' || regexp_extract(start_text, '^ *(\\d{1,2})-(\\d{1,2})-(\\d{4}) (\\d{1,2}):(\\d{1,2})', 3)
+    || ' ' || lpad(regexp_extract(start_text, '^ *(\\d{1,2})-(\\d{1,2})-(\\d{4}) (\\d{1,2}):(\\d{1,2})', 4), 2, '0')
+    || ':' || lpad(regexp_extract(start_text, '^ *(\\d{1,2})-(\\d{1,2})-(\\d{4}) (\\d{1,2}):(\\d{1,2})', 5), 2, '0'),
+    '%m-%d-%Y %H:%M') start_at
+  from trip_log where origin is not null),
+r as (select * from sensor_readings where location is not null and observed_at is not null)
+select t.start_text, t.origin, t.start_at,
+  (select arg_min_null(sensor_id, (- epoch_us(observed_at), sensor_id)) from r
+    where r.location = t.origin and r.observed_at <= t.start_at) sensor_id,
+  (select arg_min_null(temperature, (- epoch_us(observed_at), sensor_id)) from r
+    where r.location = t.origin and r.observed_at <= t.start_at) temperature,
+  (select arg_min_null(humidity, (- epoch_us(observed_at), sensor_id)) from r
+    where r.location = t.origin and r.observed_at <= t.start_at) humidity,
+  (select max(observed_at) from r where r.location = t.origin and r.observed_at <= t.start_at) observed_at
+from t where t.start_at is not null
+"""

@@ -172,11 +172,11 @@ def test_asof_ties_and_buckets(spark):
          ("B", t + dt.timedelta(minutes=1), "s9", 4.0), ("A", None, "s8", 5.0)],
         "loc string, obs timestamp_ntz, sid string, v double",
     )
-    got = sorted(
-        (r.k, r.at, r.r_sid, r.r_v)
-        for r in asof_latest(left, right, "k", "at", "loc", "obs", "sid", ["v"]).collect()
-    )
-    assert got == sorted([
+    got = [(r.k, r.at, r.r_sid, r.r_v) for r in asof_latest(left, right, "k", "at", "loc", "obs", "sid", ["v"]).collect()]
+    assert_same_rows_list = [
         ("A", t, "s1", 2.0), ("A", t + dt.timedelta(days=3), "s1", 2.0), ("B", t, None, None),
         ("A", t - dt.timedelta(days=9), None, None), (None, t, None, None),
-    ], key=lambda r: tuple((x is None, x) for x in r))
+    ]
+    from tests.duck import normalize
+
+    assert normalize(got) == normalize(assert_same_rows_list)

@@ -57,8 +57,8 @@ def test_time_parse_examples(spark):
 _TRIP_RE = re.compile(r"^ *(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2})")
 
 
-def _trip_day(text):
-    """Day of a month-first trip time text, or None."""
+def _trip_time(text):
+    """Timestamp of a month-first trip time text, or None."""
     m = _TRIP_RE.match(text) if text is not None else None
     if not m:
         return None
@@ -66,11 +66,17 @@ def _trip_day(text):
     if hour > 23 or minute > 59:
         return None
     try:
-        return datetime.date(year, month, day)
+        return datetime.datetime(year, month, day, hour, minute)
     except ValueError:
         return None
 
 
+def _trip_day(text):
+    """Day of a month-first trip time text, or None."""
+    at = _trip_time(text)
+    return at.date() if at else None
+
+
 def _fold(s: str) -> str:
     d = unicodedata.normalize("NFD", s)
     return "".join(c for c in d if not unicodedata.combining(c)).strip().lower()

@@ -22,12 +22,18 @@ def _as_col(c: Column | str) -> Column:
 
 
 def parse_trip_time(text: Column | str) -> Column:
-    """Month-first trip time text -> ``timestamp_ntz`` (NULL when unreadable)."""
+    """Month-first trip time text -> ``timestamp_ntz`` (NULL when unreadable).
+
+    One regular-expression match extracts the accepted prefix; a split on its
+    separators yields month, day, year, hour and minute; the timestamp is built
+    only when hour and minute are in range and the date exists.
+    """
     t = _as_col(text)
-    parts = [F.regexp_extract(t, TRIP_TIME_PREFIX, i) for i in range(1, 6)]
-    month, day, year, hour, minute = (p.try_cast("int") for p in parts)
+    prefix = F.regexp_extract(t, TRIP_TIME_PREFIX, 0)
+    parts = F.split(F.ltrim(prefix), "[- :]")
+    month, day, year, hour, minute = (parts[i].try_cast("int") for i in range(5))
     return F.when(
-        t.rlike(TRIP_TIME_PREFIX) & (hour <= 23) & (minute <= 59),
+        (prefix != F.lit("")) & (hour <= 23) & (minute <= 59),
         F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0)),
     )
 

@@ -54,10 +54,20 @@ def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("overwrite").saveAsTable(name)
 
 
+def _partition_columns(spark: SparkSession, name: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+
+
+def _clustered(df: DataFrame, name: str) -> DataFrame:
+    """Rows of each table partition gathered in one task, so each partition gets one file."""
+    parts = _partition_columns(df.sparkSession, name)
+    return df.repartition(*parts) if parts else df
+
+
 def append_to_table(df: DataFrame, name: str) -> None:
     """Append ``df`` bound to the table's columns by name (partition columns may sit last)."""
     columns = df.sparkSession.table(name).columns
-    df.select(*columns).write.insertInto(name)
+    _clustered(df.select(*columns), name).write.insertInto(name)
 
 
 @contextmanager
@@ -79,7 +89,7 @@ def overwrite_partitions(df: DataFrame, name: str) -> None:
     spark = df.sparkSession
     columns = spark.table(name).columns
     with _dynamic_partition_overwrite(spark):
-        df.select(*columns).write.insertInto(name, overwrite=True)
+        _clustered(df.select(*columns), name).write.insertInto(name, overwrite=True)
 
 
 def describe_table(spark: SparkSession, name: str) -> DataFrame:

@@ -36,8 +36,8 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table of ``data_dir`` as a DataFrame, spread over the cores if tiny."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+    """Read one input table of ``data_dir`` as a DataFrame."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def trip_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +46,19 @@ def trip_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landing CSV files, one row per line: file_name, arrived_at, line_no, line."""
-    return read_input(spark, data_dir, TRIP_LINES)
+    """Landing CSV files, one row per line: file_name, arrived_at, line_no, line.
+
+    Spread over the cores when tiny: every line is parsed as CSV.
+    """
+    return spread(read_input(spark, data_dir, TRIP_LINES))
 
 
 def sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic of readings: topic_partition, msg_offset, published_at, payload."""
-    return read_input(spark, data_dir, SENSOR_MESSAGES)
+    """The topic of readings: topic_partition, msg_offset, published_at, payload.
+
+    Spread over the cores when tiny: every payload is parsed as JSON.
+    """
+    return spread(read_input(spark, data_dir, SENSOR_MESSAGES))
 
 
 def sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:

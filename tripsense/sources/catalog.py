@@ -37,6 +37,16 @@ def create_table(
     spark.sql(f"CREATE TABLE {guard}{name} ({_ddl(schema)}) USING {fmt}{parts}")
 
 
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Discard a managed table with its data (no-op when absent)."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """A whole catalog table by name."""
+    return spark.table(name)
+
+
 def replace_table(
     spark: SparkSession,
     name: str,
@@ -45,7 +55,7 @@ def replace_table(
     fmt: str = "parquet",
 ) -> None:
     """Drop a table with its data and recreate it empty."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    drop_table(spark, name)
     create_table(spark, name, schema, partition_by, if_not_exists=False, fmt=fmt)
 
 

@@ -6,6 +6,8 @@ import json
 from collections import Counter
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from tests import sensor_reference as ref
@@ -157,3 +159,38 @@ def test_edge_messages(spark):
     assert stored_rows[10].location == "y" * 100
     assert stored_rows[11].sensor_id == k3 and stored_rows[11].temperature == 99.5
     assert stored_rows[11].observed_at == datetime.datetime(1975, 1, 2)
+
+
+# Generated messages: made-up keys in several spellings, broken JSON, bad values and repeats.
+_K = ["0f0e0d0c-0b0a-4909-8807-060504030201", "11111111-2222-4333-8444-555555555555"]
+_payloads = st.sampled_from([
+    json.dumps({"sensor_id": _K[0], "temperatura": 20.5}),
+    json.dumps({"sensor_id": _K[0].upper(), "umidade": "55.5"}),
+    json.dumps({"sensor_id": "{" + _K[1].replace("-", "") + "}", "data_hora": "2026-05-01 10:00:00"}),
+    json.dumps({"sensor_id": _K[1], "temperatura": "hot"}),
+    json.dumps({"sensor_id": _K[1], "localizacao": "z" * 101}),
+    json.dumps({"Sensor_Id": _K[1], "sensor_id": _K[1]}),
+    json.dumps({"sensor_id": None}),
+    '{"sensor_id": "' + _K[0],
+    "[]",
+    "",
+])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(payloads=st.lists(_payloads, max_size=25), stored_first=st.booleans(), parts=st.integers(1, 4))
+def test_outcomes_cover_every_message_for_any_partitioning(spark, payloads, stored_first, parts):
+    import datetime
+
+    t0 = datetime.datetime(2026, 5, 1)
+    msgs = [(i % 2, i, t0 + datetime.timedelta(seconds=i // 3), p) for i, p in enumerate(payloads)]
+    stored = [_K[0]] if stored_first else []
+    outcome, winners = ref.outcomes(msgs, stored)
+    df = spark.createDataFrame(msgs, MESSAGE_SCHEMA).repartition(parts)
+    decoded = si.decode_messages(df)
+    stored_df = spark.createDataFrame([(k,) for k in stored], "sensor_id string")
+    got_winners = si.first_write_wins(decoded, stored_df)
+    got = {(r.topic_partition, r.msg_offset): r.outcome for r in si.classify(decoded, got_winners).collect()}
+    assert got == outcome
+    assert len(got) == len(msgs)
+    assert sorted(r.sensor_id for r in got_winners.collect()) == sorted(w[2] for w in winners)

@@ -47,7 +47,8 @@ def asof_latest(
     Ties on the right time are broken by the smallest ``right_tiebreak``. Right
     columns come back prefixed with ``prefix`` (NULL when no right row
     qualifies). Left rows with a NULL key or time get NULLs; right rows with a
-    NULL key or time never match.
+    NULL key or time never match. Each left row travels through the event
+    table as a struct, so it is never joined back to itself.
     """
     right_cols = [right_time, right_tiebreak, *[c for c in right_values if c not in (right_time, right_tiebreak)]]
     left_cols = left.columns
@@ -55,23 +56,23 @@ def asof_latest(
     rstruct = F.struct(
         _neg_micros(F.col(right_time)).alias("neg_time"), *[F.col(c).alias(c) for c in right_cols]
     )
+    lstruct = F.struct(*[F.col(c).alias(c) for c in left_cols])
     rights = right.where(F.col(right_key).isNotNull() & F.col(right_time).isNotNull()).select(
         F.col(right_key).alias("_key"),
         F.col(right_time).alias("_time"),
         F.lit(0).alias("_kind"),
         F.col(right_tiebreak).alias("_tie"),
         rstruct.alias("_r"),
-        F.lit(None).cast("bigint").alias("_lid"),
+        F.lit(None).cast(left.select(lstruct.alias("s")).schema["s"].dataType).alias("_left"),
     )
-    lefts_all = left.withColumn("_lid", F.monotonically_increasing_id())
-    lefts_ok = lefts_all.where(F.col(left_key).isNotNull() & F.col(left_time).isNotNull())
-    lefts = lefts_ok.select(
+    usable = F.col(left_key).isNotNull() & F.col(left_time).isNotNull()
+    lefts = left.where(usable).select(
         F.col(left_key).alias("_key"),
         F.col(left_time).alias("_time"),
         F.lit(1).alias("_kind"),
         F.lit(None).cast(right.schema[right_tiebreak].dataType).alias("_tie"),
         F.lit(None).cast(rights.schema["_r"].dataType).alias("_r"),
-        F.col("_lid"),
+        lstruct.alias("_left"),
     )
     events = rights.unionByName(lefts).withColumn("_bucket", F.date_trunc(bucket, "_time"))
     within = Window.partitionBy("_key", "_bucket").orderBy(
@@ -80,19 +81,23 @@ def asof_latest(
     in_bucket = (
         events.withColumn("_in", F.last("_r", ignorenulls=True).over(within))
         .where(F.col("_kind") == 1)
-        .select("_lid", "_key", "_bucket", "_in")
+        .select("_key", "_bucket", "_left", "_in")
     )
     best = rights.groupBy("_key", F.date_trunc(bucket, "_time").alias("_bucket")).agg(F.min("_r").alias("_best"))
-    touched = in_bucket.select("_key", "_bucket").distinct()
+    touched = lefts.select("_key", F.date_trunc(bucket, "_time").alias("_bucket")).distinct()
     buckets = best.unionByName(touched.withColumn("_best", F.lit(None).cast(best.schema["_best"].dataType)))
     buckets = buckets.groupBy("_key", "_bucket").agg(F.min("_best").alias("_best"))
     before = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = buckets.withColumn("_prev", F.min("_best").over(before)).select("_key", "_bucket", "_prev")
     matched = in_bucket.join(carried, ["_key", "_bucket"], "left").select(
-        "_lid", F.coalesce("_in", "_prev").alias("_m")
+        "_left", F.coalesce("_in", "_prev").alias("_m")
     )
-    out = lefts_all.join(matched, "_lid", "left")
-    return out.select(
-        *[F.col(c) for c in left_cols],
+    found = matched.select(
+        *[F.col(f"_left.{c}").alias(c) for c in left_cols],
         *[F.col(f"_m.{c}").alias(f"{prefix}{c}") for c in right_cols],
     )
+    unmatched = left.where(~usable | usable.isNull()).select(
+        *[F.col(c) for c in left_cols],
+        *[F.lit(None).cast(right.schema[c].dataType).alias(f"{prefix}{c}") for c in right_cols],
+    )
+    return found.unionByName(unmatched)

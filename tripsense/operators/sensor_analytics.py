@@ -43,11 +43,15 @@ def uuid_normalize(messages: DataFrame) -> DataFrame:
     )
 
 
-def time_parse(messages: DataFrame) -> DataFrame:
-    """Reading time text of each message and its parsed zoneless timestamp."""
+def time_parse(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Reading time text of each message and its parsed zoneless timestamp (plus ``keep`` columns)."""
     d = _object_messages(messages).withColumn("data_hora", sj.string_value(F.col("f_observed")))
     return d.where(F.col("data_hora").isNotNull()).select(
-        "topic_partition", "msg_offset", "data_hora", sj.parse_iso_time(F.col("data_hora")).alias("observed_at")
+        "topic_partition",
+        "msg_offset",
+        *keep,
+        "data_hora",
+        sj.parse_iso_time(F.col("data_hora")).alias("observed_at"),
     )
 
 
@@ -133,10 +137,7 @@ def partition_progress(messages: DataFrame) -> DataFrame:
 
 def lateness_report(messages: DataFrame) -> DataFrame:
     """Per publish day: how far reading times trail or lead the broker's append time."""
-    parsed = time_parse(messages).where(F.col("observed_at").isNotNull())
-    timed = parsed.join(
-        messages.select("topic_partition", "msg_offset", "published_at"), ["topic_partition", "msg_offset"]
-    )
+    timed = time_parse(messages, keep=("published_at",)).where(F.col("observed_at").isNotNull())
     lag = F.timestamp_diff("MICROSECOND", F.col("observed_at"), F.col("published_at"))
     return (
         timed.withColumn("lag", lag)

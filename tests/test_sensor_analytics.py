@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests import sensor_reference as ref
+from tests import sensor_rules as ref
 from tests.duck import assert_same_rows, duck_rows
 from tripsense.plans import sensor_batch as sb
 

@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import types as T
 
-from tests import sensor_reference as ref
+from tests import sensor_rules as ref
 from tests.duck import assert_same_rows, duck_rows
 from tripsense.operators import sensor_ingest as si
 from tripsense.plans import sensor_batch as sb

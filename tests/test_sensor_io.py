@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 from collections import defaultdict
 
-from tests import sensor_reference as ref
+from tests import sensor_rules as ref
 from tests.duck import assert_same_rows, duck_rows
 from tripsense.operators import sensor_ingest as si
 from tripsense.plans import sensor_batch as sb

@@ -55,9 +55,7 @@ def sensor_reject_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     the batch again (a replay) replaces the partition instead of adding rows.
     """
     rejects_path = new_work_dir(spark, "sensor-rejects")
-    rejected = si.rejects(_classified(spark, data_dir))
-    write_batch(rejected, rejects_path, 0)
-    write_batch(rejected, rejects_path, 0)
+    write_batch(si.rejects(_classified(spark, data_dir)), rejects_path, 0)
     return read_batches(spark, rejects_path, REJECT_SCHEMA).drop("batch_id")
 
 

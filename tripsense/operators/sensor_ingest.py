@@ -92,26 +92,22 @@ def validate(messages: DataFrame) -> DataFrame:
     return decode_messages(messages).select("topic_partition", "msg_offset", "reason")
 
 
-def first_write_wins(decoded: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """Messages that become stored readings: the first valid message per key not already stored.
+def first_valid_per_key(decoded: DataFrame) -> DataFrame:
+    """The first valid message per canonical key, by arrival order, as (sensor_id, m).
 
-    ``decoded`` comes from :func:`decode_messages`; ``stored_keys`` has a
-    ``sensor_id`` column of keys already in the target table. Validity gates
-    the aggregated value instead of a filter before the aggregation: a filter
-    on ``reason`` would be pushed below the decoding projections and evaluate
-    the whole decoding twice.
+    Validity gates the aggregated value instead of a filter before the
+    aggregation: a filter on ``reason`` would be pushed below the decoding
+    projections and evaluate the whole decoding twice.
     """
     candidate = F.when(
         F.col("reason").isNull(),
         F.struct(*ARRIVAL, *[c for c in READING_COLUMNS if c != "sensor_id"]),
     )
-    first = (
-        decoded.groupBy("sensor_id")
-        .agg(F.min(candidate).alias("m"))
-        .where(F.col("m").isNotNull())
-    )
-    fresh = first.join(stored_keys.select("sensor_id"), "sensor_id", "left_anti")
-    return fresh.select(
+    return decoded.groupBy("sensor_id").agg(F.min(candidate).alias("m")).where(F.col("m").isNotNull())
+
+
+def _as_readings(first: DataFrame) -> DataFrame:
+    return first.select(
         "m.topic_partition",
         "m.msg_offset",
         "sensor_id",
@@ -122,6 +118,33 @@ def first_write_wins(decoded: DataFrame, stored_keys: DataFrame) -> DataFrame:
     )
 
 
+def first_write_wins(decoded: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Messages that become stored readings: the first valid message per key not already stored.
+
+    ``decoded`` comes from :func:`decode_messages`; ``stored_keys`` has a
+    ``sensor_id`` column of keys already in the target table.
+    """
+    first = first_valid_per_key(decoded)
+    return _as_readings(first.join(stored_keys.select("sensor_id"), "sensor_id", "left_anti"))
+
+
+def first_write_wins_against_store(
+    decoded: DataFrame, stored_keys: DataFrame, broadcast_limit: int = 5_000_000
+) -> DataFrame:
+    """First write wins for one micro-batch against a large stored table.
+
+    The batch's candidate keys are counted; the stored key column is
+    semi-joined with them (broadcast when the count is within
+    ``broadcast_limit``, so the store is filtered while it is scanned and never
+    shuffled), and only the few hits are anti-joined away.
+    """
+    first = first_valid_per_key(decoded)
+    keys = first.select("sensor_id")
+    probe = F.broadcast(keys) if keys.count() <= broadcast_limit else keys
+    taken = stored_keys.select("sensor_id").join(probe, "sensor_id", "left_semi")
+    return _as_readings(first.join(taken, "sensor_id", "left_anti"))
+
+
 def classify(decoded: DataFrame, winners: DataFrame) -> DataFrame:
     """Every message with its outcome: ``stored`` or its reject reason (duplicate_key included)."""
     marks = winners.select("topic_partition", "msg_offset", F.lit(True).alias("won"))

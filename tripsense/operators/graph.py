@@ -80,15 +80,17 @@ def pagerank(
         edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
     )
     teleport = (1.0 - damping) / n
+    # Zero contributions make every vertex appear in the per-vertex sum, in-edges or not.
+    zero = ids.select("id", F.lit(0.0).alias("c"))
     x = ids.withColumn("x", F.lit(1.0 / n)).checkpoint()
     for step in range(1, max_iter + 1):
-        contrib = (
-            transitions.join(x.select(F.col("id").alias("src"), "x"), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("x") * F.col("p")).alias("c"))
+        contrib = transitions.join(x.select(F.col("id").alias("src"), "x"), "src").select(
+            F.col("dst").alias("id"), (F.col("x") * F.col("p")).alias("c")
         )
-        new = ids.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id", (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")
+        new = (
+            contrib.unionByName(zero)
+            .groupBy("id")
+            .agg((F.lit(teleport) + F.lit(damping) * F.sum("c")).alias("x"))
         )
         if step % check_every == 0:
             new = new.checkpoint()

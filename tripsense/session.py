@@ -42,17 +42,22 @@ def local_session(
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is configured."""
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    """The shared checkpoint folder of the session.
+
+    Uses ``spark.checkpoint.dir`` when the session has one. Where it is unset,
+    a ``_checkpoints`` folder under the session's warehouse directory (the
+    storage the cluster uses for its tables) is set as the checkpoint folder.
+    """
+    sc = spark.sparkContext
+    jdir = sc._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return jdir.get()
-    conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-        return conf_dir
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set: jobs that write files need a folder shared by all executors"
-    )
+    conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
+    if not conf_dir:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        conf_dir = f"{warehouse.rstrip('/')}/_checkpoints"
+    sc.setCheckpointDir(conf_dir)
+    return sc._jsc.sc().getCheckpointDir().get()
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -80,6 +81,19 @@ def append_to_table(df: DataFrame, name: str) -> None:
     _clustered(df.select(*columns), name).write.insertInto(name)
 
 
+def insert_rows(spark: SparkSession, name: str, rows: list[tuple], columns: list[str]) -> None:
+    """Append literal rows (NULLs allowed) given under a column list, typed by the table's schema.
+
+    Columns not listed are NULL.
+    """
+    table_schema = spark.table(name).schema
+    given = spark.createDataFrame(rows, T.StructType([table_schema[c] for c in columns]))
+    full = given.select(
+        *[F.col(f.name) if f.name in columns else F.lit(None).cast(f.dataType).alias(f.name) for f in table_schema.fields]
+    )
+    append_to_table(full, name)
+
+
 @contextmanager
 def _dynamic_partition_overwrite(spark: SparkSession):
     key = "spark.sql.sources.partitionOverwriteMode"

@@ -19,6 +19,7 @@ def test_table_lifecycle(spark):
     described = {r.column_name: (r.data_type, r.is_partition) for r in catalog.describe_table(spark, name).collect()}
     assert described["trip_date"] == ("date", True)
     assert described["avg_distance"] == ("decimal(10,2)", False)
+    # A daily row made up for the test.
     day = datetime.date(2021, 3, 1)
     catalog.insert_rows(spark, name, [(day, 2, 1, None, Decimal("25.50"))],
                         ["trip_date", "n_trips", "n_business", "max_distance", "avg_distance"])

@@ -34,6 +34,7 @@ TRIP_SCHEMA = T.StructType(
 
 
 def edge_trips(spark):
+    # Trips made up for the test: repeats, an unpadded hour, label variants, NULLs, an unreadable start.
     rows = [
         ("03-01-2021 08:00", None, "Negocio", "A", "B", 10, "Reunião"),
         ("03-01-2021 08:00", None, "Negocio", "A", "B", 10, "Reunião"),

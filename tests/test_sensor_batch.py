@@ -194,3 +194,16 @@ def test_outcomes_cover_every_message_for_any_partitioning(spark, payloads, stor
     assert got == outcome
     assert len(got) == len(msgs)
     assert sorted(r.sensor_id for r in got_winners.collect()) == sorted(w[2] for w in winners)
+
+
+def test_reject_reasons_daily(spark, data_dir):
+    stored = [r[0] for r in duck_rows(data_dir, "select sensor_id from sensor_readings")]
+    msgs = _messages(data_dir)
+    outcome, _ = ref.outcomes(msgs, stored)
+    per_day, totals = Counter(), Counter()
+    for p, o, pub, _ in msgs:
+        totals[pub.date()] += 1
+        if outcome[(p, o)] != "stored":
+            per_day[(pub.date(), outcome[(p, o)])] += 1
+    expected = [(d, r, n, n / totals[d]) for (d, r), n in per_day.items()]
+    assert_same_rows(sb.sensor_reject_reasons_daily(spark, data_dir), expected)

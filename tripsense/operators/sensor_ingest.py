@@ -164,6 +164,21 @@ def rejects(classified: DataFrame) -> DataFrame:
     )
 
 
+def reject_reasons_daily(classified: DataFrame) -> DataFrame:
+    """Rejected messages per publish day and reason, with the day's share of all its messages."""
+    per_day = classified.groupBy(F.to_date("published_at").alias("publish_date")).agg(
+        F.count(F.lit(1)).alias("n_day")
+    )
+    rejected = (
+        classified.where(F.col("outcome") != "stored")
+        .groupBy(F.to_date("published_at").alias("publish_date"), F.col("outcome").alias("reason"))
+        .agg(F.count(F.lit(1)).alias("n_messages"))
+    )
+    return rejected.join(per_day, "publish_date").select(
+        "publish_date", "reason", "n_messages", (F.col("n_messages") / F.col("n_day")).alias("share")
+    )
+
+
 def outcome_counts(classified: DataFrame) -> DataFrame:
     """Messages per outcome."""
     return classified.groupBy("outcome").agg(F.count(F.lit(1)).alias("n_messages"))

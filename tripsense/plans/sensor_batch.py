@@ -64,6 +64,11 @@ def sensor_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return si.outcome_counts(_classified(spark, data_dir))
 
 
+def sensor_reject_reasons_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages per publish day and reason, to watch the feed's quality over time."""
+    return si.reject_reasons_daily(_classified(spark, data_dir))
+
+
 def sensor_contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payloads breaking the reading contract, per rule."""
     return sa.contract_report(sensor_messages(spark, data_dir))

@@ -23,11 +23,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
+from tripsense.functions.zoneless import epoch_micros
 
 def _neg_micros(ts):
-    return -F.timestamp_diff("MICROSECOND", _EPOCH, ts)
+    return -epoch_micros(ts)
 
 
 def asof_latest(

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripsense.functions import sensor_json as sj
+from tripsense.functions.zoneless import epoch_micros, micros_between
 from tripsense.operators.sensor_ingest import ARRIVAL
 from tripsense.operators.trip_analytics import spelling_groups
 
@@ -24,7 +25,7 @@ _MICROS_PER_HOUR = 3600 * _MICROS_PER_SECOND
 
 def _micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a zoneless timestamp (no time zone involved)."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    return epoch_micros(ts)
 
 
 def _object_messages(messages: DataFrame) -> DataFrame:
@@ -138,7 +139,7 @@ def partition_progress(messages: DataFrame) -> DataFrame:
 def lateness_report(messages: DataFrame) -> DataFrame:
     """Per publish day: how far reading times trail or lead the broker's append time."""
     timed = time_parse(messages, keep=("published_at",)).where(F.col("observed_at").isNotNull())
-    lag = F.timestamp_diff("MICROSECOND", F.col("observed_at"), F.col("published_at"))
+    lag = micros_between(F.col("observed_at"), F.col("published_at"))
     return (
         timed.withColumn("lag", lag)
         .groupBy(F.to_date("published_at").alias("publish_date"))
@@ -358,7 +359,7 @@ def gap_detection(stored: DataFrame, hours: float = 6.0) -> DataFrame:
         F.lag("last_at").over(w).alias("gap_start"),
         F.col("first_at").alias("gap_end"),
     ).where(F.col("gap_start").isNotNull())
-    span = F.timestamp_diff("MICROSECOND", F.col("gap_start"), F.col("gap_end"))
+    span = micros_between(F.col("gap_start"), F.col("gap_end"))
     return pairs.where(span > limit).select(
         "location", "gap_start", "gap_end", (span / F.lit(float(_MICROS_PER_HOUR))).alias("gap_hours")
     )
@@ -370,7 +371,7 @@ def activity_sessions(readings: DataFrame, minutes: int = 30) -> DataFrame:
     rows = readings.where(F.col("location").isNotNull() & F.col("observed_at").isNotNull())
     buckets = _bucketed(rows, "observed_at", limit)
     w = Window.partitionBy("location").orderBy("bucket")
-    gap = F.timestamp_diff("MICROSECOND", F.lag("last_at").over(w), F.col("first_at"))
+    gap = micros_between(F.lag("last_at").over(w), F.col("first_at"))
     starts = buckets.withColumn("new_session", F.when(gap.isNull() | (gap > limit), 1).otherwise(0))
     numbered = starts.withColumn(
         "session", F.sum("new_session").over(w.rowsBetween(Window.unboundedPreceding, 0))

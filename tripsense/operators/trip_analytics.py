@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripsense.functions.labels import BUSINESS, MEETING, PERSONAL, fold_text, label_flag, other_label_flag
 from tripsense.functions.trip_time import month_start, parse_trip_time, trip_day
+from tripsense.functions.zoneless import whole_minutes_between
 
 TRIP_COLUMNS = ["start_text", "end_text", "category", "origin", "destination", "distance", "purpose"]
 
@@ -100,7 +101,7 @@ def top_routes_monthly(trips: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _minutes(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MINUTE", start, end)
+    return whole_minutes_between(start, end)
 
 
 def duration_stats(trips: DataFrame) -> DataFrame:

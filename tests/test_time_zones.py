@@ -1,4 +1,4 @@
-"""Results do not depend on the session time zone: every time here is zoneless."""
+"""Results do not depend on the session time zone or on ANSI mode: times are zoneless, casts are safe."""
 
 from __future__ import annotations
 
@@ -49,3 +49,26 @@ def test_windows_in_another_zone(spark, sf_dir):
     finally:
         spark.conf.set(key, before)
     assert utc == other
+
+
+ANSI_JOBS = [
+    trip_summaries.trip_daily_summary,
+    trip_reports.trip_time_parse,
+    sensor_batch.sensor_message_validate,
+    sensor_batch.sensor_json_decode,
+    sensor_batch.sensor_first_write_wins,
+]
+
+
+@pytest.mark.parametrize("job", ANSI_JOBS, ids=[j.__name__ for j in ANSI_JOBS])
+def test_same_result_without_ansi_mode(spark, odd_dir, job):
+    key = "spark.sql.ansi.enabled"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "true")
+        strict = normalize(job(spark, odd_dir).collect())
+        spark.conf.set(key, "false")
+        lenient = normalize(job(spark, odd_dir).collect())
+    finally:
+        spark.conf.set(key, before)
+    assert strict == lenient

@@ -59,7 +59,7 @@ def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-13,
+    tol: float = 1e-12,
     max_iter: int = 1000,
     check_every: int = 10,
 ) -> DataFrame:

@@ -37,6 +37,11 @@ def other_label_flag(value: Column | str, label: str) -> Column:
     return F.when(v.isNotNull() & (v != F.lit(label)), 1).otherwise(0)
 
 
+# Letters with a stroke have no decomposition, but stripAccents replaces them; they are hidden from it.
+_STROKED = "ĐđĦħƗɨŁłɫŦŧɄʉƵƶᵻᵾ"
+_HIDDEN = "".join(chr(0xE000 + i) for i in range(len(_STROKED)))
+
+
 def fold_text(value: Column | str) -> Column:
     """Case-, accent-, form- and outer-space-insensitive key of a text.
 
@@ -46,9 +51,10 @@ def fold_text(value: Column | str) -> Column:
     """
     v = _as_col(value)
     stripped = F.call_function(
-        "reflect", F.lit("org.apache.commons.lang3.StringUtils"), F.lit("stripAccents"), v
+        "reflect", F.lit("org.apache.commons.lang3.StringUtils"), F.lit("stripAccents"),
+        F.translate(v, _STROKED, _HIDDEN),
     )
     # stripAccents removes only the basic combining block; drop any other mark too.
-    no_marks = F.regexp_replace(stripped, r"\p{M}+", "")
+    no_marks = F.regexp_replace(F.translate(stripped, _HIDDEN, _STROKED), r"\p{M}+", "")
     trimmed = F.regexp_replace(no_marks, r"(?U)^\s+|\s+$", "")
     return F.when(v.isNotNull(), F.lower(trimmed))

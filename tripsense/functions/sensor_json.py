@@ -38,15 +38,15 @@ _HEX = "[0-9a-fA-F]"
 _GROUPED = f"{_HEX}{{8}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{12}}"
 _PLAIN = f"{_HEX}{{32}}"
 # 32 hex digits, ungrouped or grouped 8-4-4-4-12, optionally in braces.
-UUID_PATTERN = f"^(?:{_GROUPED}|{_PLAIN}|\\{{{_GROUPED}\\}}|\\{{{_PLAIN}\\}})$"
+UUID_PATTERN = f"^(?:{_GROUPED}|{_PLAIN}|\\{{{_GROUPED}\\}}|\\{{{_PLAIN}\\}})\\z"
 
 # yyyy-MM-dd, optionally with T or space, HH:mm:ss, a fraction and a zone suffix.
 ISO_TIME_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(?:Z|[+-]\d{2}:\d{2})?)?$"
+    r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(?:Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
 # Text of a decimal number: optional minus, digits, optional point and digits.
-DECIMAL_TEXT = r"^-?\d+(\.\d+)?$"
+DECIMAL_TEXT = r"^-?\d+(\.\d+)?\z"
 
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -75,8 +75,30 @@ def parse_iso_time(text: Column | str) -> Column:
 
 
 def payload_keys(payload: Column | str) -> Column:
-    """Names of the payload's fields in order, repeats kept; NULL when not one JSON object."""
-    return F.json_object_keys(_as_col(payload))
+    """Names of the payload's fields in order, repeats kept; NULL when not one JSON object.
+
+    Spark's JSON functions stop reading at the end of the first value. As the first of two array
+    elements, the second a number that depends on the payload, the object must be all there is.
+    """
+    p = _as_col(payload)
+    mark = F.xxhash64(p).cast("string")
+    listed = F.concat(F.lit("["), p, F.lit(","), mark, F.lit("]"))
+    alone = (F.json_array_length(listed) == 2) & (F.get_json_object(listed, "$[1]") == mark)
+    return F.when(alone, F.json_object_keys(p))
+
+
+def exact_fields(payload: Column | str) -> Column:
+    """Struct of the reading fields by exact name as VARIANT values; of repeated names the last counts."""
+    return F.from_json(_as_col(payload), ", ".join(f"{f} variant" for f in FIELDS))
+
+
+def location_text(payload: Column | str) -> Column:
+    """The location string of any JSON object, its name matched ignoring case; of several the last."""
+    values = F.try_variant_get(F.try_parse_json(_as_col(payload)), "$", "map<string,variant>")
+    texts = F.filter(F.map_entries(values), lambda e: (F.lower(e["key"]) == LOCATION) & is_json_string(e["value"]))
+    last = F.try_variant_get(F.try_element_at(texts, F.lit(-1))["value"], "$", "string")
+    # Exactly repeated names do not parse to a VARIANT object.
+    return F.when(values.isNotNull(), last).otherwise(string_value(exact_fields(payload)[LOCATION]))
 
 
 def payload_fields(payload: Column | str, keys: Column) -> Column:

@@ -78,11 +78,11 @@ def contract_report(
     Names are exact here (case-sensitive), unlike ingestion.
     """
     keys = sj.payload_keys("payload")
-    parsed = F.try_parse_json(F.col("payload"))
+    parsed = sj.exact_fields("payload")
     objs = messages.select(keys.alias("keys"), parsed.alias("v")).where(F.col("keys").isNotNull())
 
     def field(name: str) -> Column:
-        return F.try_variant_get(F.col("v"), f"$.{name}", "variant")
+        return F.col("v")[name]
 
     def present(name: str) -> Column:
         return F.array_contains(F.col("keys"), F.lit(name))
@@ -221,9 +221,9 @@ def location_spellings(stored: DataFrame, messages: DataFrame) -> DataFrame:
     """Location texts of stored readings and messages grouped by their folded form."""
     from_store = stored.select(F.col("location")).where(F.col("location").isNotNull())
     from_messages = (
-        _object_messages(messages)
-        .select(sj.string_value(F.col("f_location")).alias("location"))
-        .where(F.col("location").isNotNull())
+        messages.select(sj.payload_keys("payload").alias("keys"), sj.location_text("payload").alias("location"))
+        .where(F.col("keys").isNotNull() & F.col("location").isNotNull())
+        .select("location")
     )
     return spelling_groups(from_store.unionAll(from_messages), "location", "folded", []).select(
         "location", "folded", F.col("n_rows").cast("bigint"), "n_variants"

@@ -52,6 +52,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int =
         labels = jumped
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components have not settled after {max_iter} rounds")
     return labels.select("id", F.col("label").alias("component"))
 
 
@@ -83,27 +85,31 @@ def pagerank(
     # Zero contributions make every vertex appear in the per-vertex sum, in-edges or not.
     zero = ids.select("id", F.lit(0.0).alias("c"))
     x = ids.withColumn("x", F.lit(1.0 / n)).checkpoint()
-    for step in range(1, max_iter + 1):
-        contrib = transitions.join(x.select(F.col("id").alias("src"), "x"), "src").select(
+
+    def advanced(ranks: DataFrame) -> DataFrame:
+        contrib = transitions.join(ranks.select(F.col("id").alias("src"), "x"), "src").select(
             F.col("dst").alias("id"), (F.col("x") * F.col("p")).alias("c")
         )
-        new = (
+        return (
             contrib.unionByName(zero)
             .groupBy("id")
             .agg((F.lit(teleport) + F.lit(damping) * F.sum("c")).alias("x"))
         )
-        if step % check_every == 0:
-            new = new.checkpoint()
-            delta = (
-                new.join(x.select("id", F.col("x").alias("old")), "id")
-                .agg(F.sum(F.abs(F.col("x") - F.col("old"))))
-                .first()[0]
-            )
-            x = new
-            if delta is not None and delta < tol:
-                break
-        else:
-            x = new
-    x = x.checkpoint()
+
+    for _ in range(0, max_iter, check_every):
+        for _ in range(check_every - 1):
+            x = advanced(x)
+        x = x.checkpoint()
+        new = advanced(x).checkpoint()
+        delta = (
+            new.join(x.select("id", F.col("x").alias("old")), "id")
+            .agg(F.sum(F.abs(F.col("x") - F.col("old"))))
+            .first()[0]
+        )
+        x = new
+        if delta is None or delta < tol:
+            break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_iter} rounds")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("id", (F.col("x") / F.lit(total)).alias("rank"))

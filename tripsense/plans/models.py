@@ -197,6 +197,8 @@ def daily_means(readings: DataFrame) -> DataFrame:
 def trend_forecast(daily: DataFrame, horizon: int = 7, min_days: int = 3) -> DataFrame:
     """Least-squares linear trend of daily means per location, extended ``horizon`` days.
 
+    With fewer than ``min_days`` days there is no trend yet, and their mean is the forecast.
+
     Slope and intercept are SQL regression aggregates over the day number, so
     the fit is one partial aggregation per location.
     """
@@ -207,12 +209,11 @@ def trend_forecast(daily: DataFrame, horizon: int = 7, min_days: int = 3) -> Dat
         F.regr_slope("avg_temperature", x).alias("slope"),
         F.regr_intercept("avg_temperature", x).alias("intercept"),
         F.avg("avg_temperature").alias("mean"),
-    ).where(F.col("n_days") >= min_days)
+    )
     steps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
     day = F.date_add("last_day", F.col("horizon"))
-    predicted = F.coalesce(
-        F.col("intercept") + F.col("slope") * F.unix_date(day).cast("double"), F.col("mean")
-    )
+    trend = F.when(F.col("n_days") >= min_days, F.col("intercept") + F.col("slope") * F.unix_date(day).cast("double"))
+    predicted = F.coalesce(trend, F.col("mean"))
     return steps.select(
         "location",
         day.alias("forecast_date"),

@@ -122,11 +122,8 @@ def test_location_spellings(spark, data_dir):
     texts = [r[0] for r in duck_rows(data_dir, "select location from sensor_readings where location is not null")]
     for (payload,) in duck_rows(data_dir, "select payload from sensor_messages"):
         pairs = ref.parse_object(payload)
-        if pairs is None or not ref.unique_ci(pairs):
-            continue
-        loc = ref.field(pairs, "localizacao")
-        if isinstance(loc, str):
-            texts.append(loc)
+        found = [v for k, v in pairs or () if k.lower() == "localizacao" and isinstance(v, str)]
+        texts += found[-1:]
     counts = Counter(texts)
     groups = defaultdict(set)
     for t in counts:

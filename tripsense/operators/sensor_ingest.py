@@ -12,10 +12,11 @@ Stored keys are removed with a left-anti join after that reduction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripsense.functions import sensor_json as sj
+from tripsense.functions.zoneless import epoch_micros
 
 ARRIVAL = ["published_at", "topic_partition", "msg_offset"]
 READING_COLUMNS = ["sensor_id", "temperature", "humidity", "observed_at", "location"]
@@ -128,23 +129,38 @@ def first_write_wins(decoded: DataFrame, stored_keys: DataFrame) -> DataFrame:
     return _as_readings(first.join(stored_keys.select("sensor_id"), "sensor_id", "left_anti"))
 
 
-def first_write_wins_against_store(
-    decoded: DataFrame, stored_keys: DataFrame, broadcast_limit: int = 5_000_000
-) -> DataFrame:
+def first_write_wins_against_store(decoded: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """First write wins for one micro-batch against a large stored table.
 
-    The batch's candidate keys are counted; the stored key column is
-    semi-joined with them (broadcast when the count is within
-    ``broadcast_limit``, so the store is filtered while it is scanned and never
-    shuffled), and only the few hits are anti-joined away.
+    The stored key column is first reduced to the batch's keys, so only hits are anti-joined away.
     """
     first = first_valid_per_key(decoded)
-    keys = first.select("sensor_id")
-    probe = F.broadcast(keys) if keys.count() <= broadcast_limit else keys
-    taken = stored_keys.select("sensor_id").join(probe, "sensor_id", "left_semi")
+    taken = stored_keys.select("sensor_id").join(first.select("sensor_id"), "sensor_id", "left_semi")
     return _as_readings(first.join(taken, "sensor_id", "left_anti"))
 
 
+def first_within(valid: DataFrame, earlier: DataFrame, seconds: int = 3600) -> DataFrame:
+    """Messages of ``valid`` whose key had no message in the ``seconds`` before, by publish time.
+
+    ``earlier`` (sensor_id, published_at) holds messages of earlier batches. The previous message is
+    looked up in the same stretch of ``seconds`` or as the last one of the stretch before, so that a
+    key in constant use is split over many tasks.
+    """
+    moment = epoch_micros(F.col("published_at"))
+    columns = valid.columns
+    known = valid.withColumn("new", F.lit(True)).unionByName(
+        earlier.select("sensor_id", "published_at").withColumn("new", F.lit(False)), allowMissingColumns=True)
+    rows = known.withColumn("moment", moment).withColumn("stretch", F.floor(F.col("moment") / (seconds * 1_000_000)))
+    last = rows.groupBy("sensor_id", (F.col("stretch") + 1).alias("stretch")).agg(F.max("moment").alias("before"))
+    order = Window.partitionBy("sensor_id", "stretch").orderBy("moment", "new", "topic_partition", "msg_offset")
+    previous = F.coalesce(F.lag("moment").over(order), F.col("before"))
+    return (
+        rows.join(last, ["sensor_id", "stretch"], "left").withColumn("previous", previous)
+        .where(F.col("new") & (F.col("previous").isNull() | (F.col("moment") - F.col("previous") > seconds * 1_000_000)))
+        .select(*columns)
+    )
+
+
 def classify(decoded: DataFrame, winners: DataFrame) -> DataFrame:
     """Every message with its outcome: ``stored`` or its reject reason (duplicate_key included)."""
     marks = winners.select("topic_partition", "msg_offset", F.lit(True).alias("won"))
@@ -164,24 +180,43 @@ def rejects(classified: DataFrame) -> DataFrame:
     )
 
 
-def reject_reasons_daily(classified: DataFrame) -> DataFrame:
-    """Rejected messages per publish day and reason, with the day's share of all its messages."""
-    per_day = classified.groupBy(F.to_date("published_at").alias("publish_date")).agg(
-        F.count(F.lit(1)).alias("n_day")
-    )
-    rejected = (
-        classified.where(F.col("outcome") != "stored")
-        .groupBy(F.to_date("published_at").alias("publish_date"), F.col("outcome").alias("reason"))
-        .agg(F.count(F.lit(1)).alias("n_messages"))
+def daily_outcomes(decoded: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Messages per publish day and outcome: ``stored``, or the reject reason.
+
+    Valid messages are counted per key and day, and all but the first of a key not stored yet are
+    duplicates; no message is looked up again.
+    """
+    counted = decoded.groupBy(
+        F.to_date("published_at").alias("publish_date"), "reason",
+        F.when(F.col("reason").isNull(), F.col("sensor_id")).alias("key"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    winners = (
+        counted.where(F.col("key").isNotNull()).groupBy(F.col("key").alias("sensor_id"))
+        .agg(F.min("publish_date").alias("publish_date"))
+        .join(stored_keys.select("sensor_id"), "sensor_id", "left_anti")
     )
-    return rejected.join(per_day, "publish_date").select(
-        "publish_date", "reason", "n_messages", (F.col("n_messages") / F.col("n_day")).alias("share")
+    moved = winners.groupBy("publish_date").agg(F.count(F.lit(1)).alias("n")).select(
+        "publish_date", F.explode(F.array(
+            F.struct(F.lit("stored").alias("outcome"), F.col("n")),
+            F.struct(F.lit(sj.DUPLICATE_KEY).alias("outcome"), (-F.col("n")).alias("n")),
+        )).alias("m"))
+    return (
+        counted.select("publish_date", F.coalesce("reason", F.lit(sj.DUPLICATE_KEY)).alias("outcome"), "n")
+        .unionByName(moved.select("publish_date", "m.outcome", "m.n"))
+        .groupBy("publish_date", "outcome").agg(F.sum("n").alias("n_messages")).where(F.col("n_messages") > 0)
     )
 
 
-def outcome_counts(classified: DataFrame) -> DataFrame:
+def reject_reasons_daily(outcomes: DataFrame) -> DataFrame:
+    """Rejected messages per publish day and reason, with the day's share of all its messages."""
+    share = F.col("n_messages") / F.sum("n_messages").over(Window.partitionBy("publish_date"))
+    return outcomes.withColumn("share", share).where(F.col("outcome") != "stored").select(
+        "publish_date", F.col("outcome").alias("reason"), "n_messages", "share")
+
+
+def outcome_counts(outcomes: DataFrame) -> DataFrame:
     """Messages per outcome."""
-    return classified.groupBy("outcome").agg(F.count(F.lit(1)).alias("n_messages"))
+    return outcomes.groupBy("outcome").agg(F.sum("n_messages").alias("n_messages"))
 
 
 def accepted_readings(messages: DataFrame, stored: DataFrame) -> DataFrame:

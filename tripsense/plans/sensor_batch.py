@@ -61,12 +61,12 @@ def sensor_reject_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per outcome: stored or each reject reason."""
-    return si.outcome_counts(_classified(spark, data_dir))
+    return si.outcome_counts(si.daily_outcomes(_decoded(spark, data_dir), sensor_readings(spark, data_dir)))
 
 
 def sensor_reject_reasons_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected messages per publish day and reason, to watch the feed's quality over time."""
-    return si.reject_reasons_daily(_classified(spark, data_dir))
+    return si.reject_reasons_daily(si.daily_outcomes(_decoded(spark, data_dir), sensor_readings(spark, data_dir)))
 
 
 def sensor_contract_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ REJECT_RATE_DDL = "window_start timestamp_ntz, n bigint, n_rejected bigint"
 def hourly_partials(accepted: DataFrame) -> DataFrame:
     """Per (location, hour) partial statistics of accepted readings."""
     rows = accepted.where(F.col("observed_at").isNotNull())
-    return rows.groupBy("location", F.date_trunc("hour", "observed_at").cast("timestamp_ntz").alias("window_start")).agg(
+    return rows.groupBy("location", F.window("observed_at", "1 hour")["start"].cast("timestamp_ntz").alias("window_start")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count("temperature").alias("n_t"),
         F.sum("temperature").alias("sum_t"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripsense.functions.sensor_json import MAX_LOCATION
 from tripsense.session import new_work_dir
 from tripsense.sources import catalog
 from tripsense.sources.inputs import sensor_readings
@@ -19,7 +20,7 @@ READINGS_SCHEMA = T.StructType(
         T.StructField("temperature", T.DoubleType()),
         T.StructField("humidity", T.DoubleType()),
         T.StructField("observed_at", T.TimestampNTZType()),
-        T.StructField("location", T.StringType()),
+        T.StructField("location", T.VarcharType(MAX_LOCATION)),
     ]
 )
 READINGS_DDL = "sensor_id string, temperature double, humidity double, observed_at timestamp_ntz, location string"
@@ -56,6 +57,9 @@ def sensor_readings_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensure_store(spark: SparkSession, namespace: str, table: str, location: str | None = None) -> dict[str, bool]:
     """Create the readings namespace and keyed table when absent; never alter an existing one.
 
+    The table refuses longer locations itself. Parquet tables cannot refuse a NULL key, so rows enter
+    through :func:`store_readings`, which does.
+
     Returns whether namespace and table exist afterwards.
     """
     catalog.ensure_namespace(spark, namespace, location)
@@ -66,6 +70,13 @@ def ensure_store(spark: SparkSession, namespace: str, table: str, location: str
     }
 
 
+def store_readings(readings: DataFrame, table: str) -> None:
+    """Append readings to the keyed table; a NULL key fails the load and nothing is stored."""
+    key = F.when(F.col("sensor_id").isNull(), F.raise_error(F.lit("a reading has no sensor_id"))).otherwise(
+        F.col("sensor_id"))
+    catalog.append_to_table(readings.withColumn("sensor_id", key), table)
+
+
 def sensor_store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store setup run twice over an existing readings table: the rows stay exactly as they were."""
     work = new_work_dir(spark, "readings-store")

@@ -8,7 +8,6 @@ which every executor can reach.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -68,15 +67,3 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """
     base = checkpoint_dir(spark)
     return f"{base.rstrip('/')}/tripsense/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(uri: str) -> str:
-    """Local file system path of a ``file:`` URI (used only for driver-side checks)."""
-    return uri[len("file:"):] if uri.startswith("file:") else uri
-
-
-def ensure_local_dir(uri: str) -> None:
-    """Create a local folder for a ``file:`` or plain path (no-op for remote schemes)."""
-    if "://" in uri and not uri.startswith("file:"):
-        return
-    os.makedirs(local_path(uri), exist_ok=True)

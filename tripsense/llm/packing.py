@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from tripsense.llm.tokens import range_hashes, slices, text_buffer
 
 #: Distinct words whose ids a worker remembers.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 21
+#: Bytes of text encoded at once; more text has fewer distinct words for its size.
+ENCODED_BYTES = 1 << 22
 
 _ASCII_SOLID = np.zeros(256, bool)
 _ASCII_SOLID[0x21:0x7F] = True
@@ -45,9 +47,7 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
-        if len(self.known) > REMEMBERED:
-            self._forget()
-        encoded = [e.ids for e in self.tokenizer.encode_batch(parts, add_special_tokens=False)]
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
         sizes = np.concatenate([np.diff(self.bounds), np.fromiter(map(len, encoded), np.int64, len(encoded))])
         starts = np.append(self.bounds[:-1], len(self.ids) + np.cumsum(sizes[len(self.known) :]) - sizes[len(self.known) :])
         ids = np.concatenate([self.ids, np.fromiter((i for e in encoded for i in e), np.uint32)])
@@ -70,15 +70,15 @@ class WordEncoder:
         ends = np.append(starts[1:], len(buffer))
         hashes = range_hashes(buffer.astype(np.uint64) + np.uint64(1), starts, ends)
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        new = ~np.isin(distinct, self.known)
+        new = np.ones(len(distinct), bool)
+        if len(self.known) > REMEMBERED:
+            self._forget()
+        if len(self.known):
+            new = self.known[np.minimum(np.searchsorted(self.known, distinct), len(self.known) - 1)] != distinct
         if new.any():
             data, at = buffer.tobytes(), first[new]
-            parts = [data[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
-            if len(self.known) > REMEMBERED:
-                self._forget()
-                new[:] = True
-                parts = [data[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-            self._learn(distinct[new], parts)
+            self._learn(distinct[new], [
+                data[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
         word = np.searchsorted(self.known, distinct)[which]
         sizes = self.bounds[word + 1] - self.bounds[word]
         bounds = np.append(0, np.cumsum(sizes))
@@ -106,7 +106,7 @@ def _pieces(file_name: str, end_id: int, longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(SparkFiles.get(file_name))
         for batch in batches:
-            for at, part in slices(batch.column(1)):
+            for at, part in slices(batch.column(1), ENCODED_BYTES):
                 ids, bounds = encode(part)
                 tokens = np.diff(bounds) + 1
                 own = np.insert(ids, bounds[1:], end_id).astype("<u4")

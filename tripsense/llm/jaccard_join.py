@@ -9,8 +9,9 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a t
    large groups of near copies together with one comparison per member.
 4. All remaining pairs come from tiles: nodes that share one of their rarest shingles, sorted by set
    size so that only sizes within the threshold meet. A bitmap of each set bounds the overlap from
-   above by counting bits; pairs that could still reach the threshold are intersected exactly. Pairs
-   already tied together are not compared again.
+   above by counting bits; pairs that could still reach the threshold are intersected exactly. A first
+   pass compares each node with the closest of its tiles, the second compares all pairs that are not
+   tied together by then.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from tripsense.llm.tokens import SPACED_FOLDED, mixed, range_hashes, shingle_set
 from tripsense.session import new_work_dir
 
 #: Shingles that a task gathers before it sends them on.
-BATCH_SHINGLES = 1 << 21
+BATCH_SHINGLES = 1 << 20
 #: Part of a set examined in step 2 beyond what the threshold asks for; more examines more shingles
 #: and lets fewer unlinked documents through.
 EXTRA = 0.15
@@ -121,29 +122,39 @@ def _shared_rows(shingle: int, percent: int, buckets: int):
     return run
 
 
-def _count_shared(table: pa.Table) -> pa.Table:
-    """How many of its entries in this bucket each node shares with another node."""
-    hashes, nodes, sure, counts = [], [], [], []
-    for row in table.to_pylist():
-        ids = packed.unpack(row["nodes"], row["entries"]).view(np.int64)
-        if row["hashes"] is None:
+def _count_shared(buckets: int):
+    """How many of its entries in this hash range each node shares with another, dealt out by node."""
+
+    def run(table: pa.Table) -> pa.Table:
+        hashes, nodes, sure, counts = [], [], [], []
+        for row in table.to_pylist():
+            ids = packed.unpack(row["nodes"], row["entries"]).view(np.int64)
+            if row["hashes"] is None:
+                sure.append(ids)
+                counts.append(packed.unpack(row["counts"], row["entries"]))
+            else:
+                hashes.append(packed.unpack_sorted(row["hashes"], row["entries"]))
+                nodes.append(ids)
+        if hashes:
+            hashes, nodes = np.concatenate(hashes), np.concatenate(nodes)
+            order = np.argsort(hashes)
+            hashes, nodes = hashes[order], nodes[order]
+            starts = packed.group_starts(hashes)
+            lengths = np.diff(starts, append=len(hashes))
+            several = np.minimum.reduceat(nodes, starts) != np.maximum.reduceat(nodes, starts)
+            ids, times = np.unique(nodes[np.repeat(several, lengths)], return_counts=True)
             sure.append(ids)
-            counts.append(packed.unpack(row["counts"], row["entries"]).astype(np.int64))
-        else:
-            hashes.append(packed.unpack_sorted(row["hashes"], row["entries"]))
-            nodes.append(ids)
-    if hashes:
-        hashes, nodes = np.concatenate(hashes), np.concatenate(nodes)
-        order = np.argsort(hashes)
-        hashes, nodes = hashes[order], nodes[order]
-        starts = packed.group_starts(hashes)
-        lengths = np.diff(starts, append=len(hashes))
-        several = np.minimum.reduceat(nodes, starts) != np.maximum.reduceat(nodes, starts)
-        sure.append(nodes[np.repeat(several, lengths)])
-        counts.append(np.ones(len(sure[-1]), np.int64))
-    nodes, at = np.unique(np.concatenate(sure), return_inverse=True)
-    totals = np.bincount(at, weights=np.concatenate(counts), minlength=len(nodes)).astype(np.int64)
-    return pa.table({"node": nodes, "shared": totals})
+            counts.append(times.astype(np.uint64))
+        return pa.Table.from_batches([packed.dealt(np.concatenate(sure), np.concatenate(counts), buckets)])
+
+    return run
+
+
+def _sum_shared(table: pa.Table) -> pa.Table:
+    nodes, counts = packed.gathered(table)
+    starts = packed.group_starts(nodes)
+    return pa.table({"node": nodes[starts], "shared": np.add.reduceat(counts.astype(np.int64), starts)}
+                    if len(starts) else {"node": nodes, "shared": counts.astype(np.int64)})
 
 
 def _sets(shingle: int):
@@ -196,8 +207,17 @@ def _rare_heads(percent: int, common: dict[int, int], buckets: int):
     return run
 
 
-def _tile_pairs(percent: int):
-    """Pairs of a tile that share a shingle and may still reach the threshold."""
+def _closest(pairs: np.ndarray) -> np.ndarray:
+    """For each node, its pair with the largest bound (third row)."""
+    chosen = []
+    for end in (0, 1):
+        order = np.lexsort((-pairs[2], pairs[end]))
+        chosen.append(pairs[:, order[packed.group_starts(pairs[end][order])]])
+    return np.concatenate(chosen, 1)
+
+
+def _tile_pairs(percent: int, closest: bool):
+    """Pairs of a tile that share a shingle and may still reach the threshold: all, or each node's closest."""
 
     def run(table: pa.Table) -> pa.Table:
         shingle, node, root, size = (table[c].to_numpy() for c in ("shingle", "node", "root", "size"))
@@ -224,10 +244,13 @@ def _tile_pairs(percent: int):
             common = np.bitwise_count(maps[a] & maps[b]).sum(1).astype(np.int64)
             most = np.minimum(size[a] - (bits[a] - common), size[b] - (bits[b] - common))
             fits = most >= needed
-            found.append(np.stack([node[a[fits]], node[b[fits]]]))
+            bound = (1000 * most // (size[a] + size[b]))[fits]
+            found.append(np.stack([node[a[fits]], node[b[fits]], bound]))
             if step % 64 == 0:
-                found = [np.unique(np.concatenate(found, 1), axis=1)]
-        a, b = np.unique(np.concatenate(found, 1), axis=1) if found else np.zeros((2, 0), np.int64)
+                found = [np.concatenate(found, 1)]
+                found = [_closest(found[0]) if closest else np.unique(found[0], axis=1)]
+        pairs = np.concatenate([np.zeros((3, 0), np.int64), *found], 1)
+        a, b = np.unique((_closest(pairs) if closest else pairs)[:2], axis=1)
         return pa.table({"a": a, "b": b})
 
     return run
@@ -270,8 +293,8 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 75) -> D
     chosen = (
         texts.select("text").mapInArrow(_shared_rows(shingle, percent, buckets),
                                         "bucket int, entries long, hashes binary, nodes binary, counts binary")
-        .groupBy("bucket").applyInArrow(_count_shared, "node long, shared long")
-        .groupBy("node").agg(F.sum("shared").alias("shared"))
+        .groupBy("bucket").applyInArrow(_count_shared(buckets), packed.DEALT_SQL)
+        .groupBy("deal").applyInArrow(_sum_shared, "node long, shared long")
         .join(nodes, "node").where(F.col("shared") >= needed)
         .select("one.text_key", F.col("one.doc_id").alias("one_id"))
     )
@@ -288,23 +311,28 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 75) -> D
     stars = minima.join(leaders, "minimum").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
     _verified(stars, sets, percent).write.parquet(f"{work}/stars")
     stars = spark.read.parquet(f"{work}/stars")
-    rooted = sets.join(component_roots(stars), "node", "left").withColumn("root", F.coalesce("root", "node"))
-
+    roots = component_roots(stars)
     n_sets = sets.count()
     sampled = sets.sample(min(1.0, SAMPLE_SETS / max(n_sets, 1)), seed=1)
     often = sampled.select(F.explode("shingles").alias("s")).groupBy("s").count().where(
         F.col("count") > max(5, min(n_sets, SAMPLE_SETS) // 1000))
     common = {r["s"]: r["count"] for r in often.toLocalIterator()}
     tiles = 1 + (sets.agg(F.sum("size")).first()[0] or 0) // BATCH_SHINGLES
-    pairs = (
-        rooted.select("node", "root", "size", "shingles")
-        .mapInArrow(_rare_heads(percent, common, int(tiles)), "tile int, shingle long, node long, root long, "
-                    "size long, bitmap binary")
-        .groupBy("tile").applyInArrow(_tile_pairs(percent), "a long, b long").distinct()
-    )
-    links = stars.unionByName(_verified(pairs, sets, percent))
+    for closest in (True, False):
+        pairs = (
+            sets.join(roots, "node", "left")
+            .select("node", F.coalesce("root", "node").alias("root"), "size", "shingles")
+            .mapInArrow(_rare_heads(percent, common, int(tiles)), "tile int, shingle long, node long, root long, "
+                        "size long, bitmap binary")
+            .groupBy("tile").applyInArrow(_tile_pairs(percent, closest), "a long, b long").distinct()
+        )
+        near = _verified(pairs, sets, percent)
+        for end in ("a", "b"):  # one link between two tied groups is enough
+            near = near.join(roots.withColumnsRenamed({"node": end, "root": f"root_{end}"}), end, "left")
+        near = near.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")).distinct()
+        tied = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).where("a <> b")
+        roots = component_roots(tied.unionByName(near))
 
-    roots = component_roots(links)
     rows = described.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = rows.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return rows.join(classes, "root", "left").select(

@@ -7,6 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Rows that carry packed pairs.
+DEALT = pa.schema([("deal", pa.int32()), ("entries", pa.int64()), ("keys", pa.binary()), ("data", pa.binary())])
+DEALT_SQL = "deal int, entries long, keys binary, data binary"
+
 #: Bytes of text whose window hashes one bucket of an exchange receives.
 BUCKET_BYTES = 1 << 24
 
@@ -43,6 +47,32 @@ def bucket_bounds(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(hashes, edges), [len(hashes)]])
 
 
+def dealt(keys: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Pairs of a node or document and a value, packed in one row per bucket of the former."""
+    bucket = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
+    bucket = (bucket % np.uint64(buckets)).astype(np.int64)
+    order = np.lexsort((keys, bucket))
+    keys, values, bucket = keys[order], values[order], bucket[order]
+    starts = group_starts(bucket)
+    rows = [
+        {"deal": int(bucket[a]), "entries": int(b - a), "keys": pack(np.diff(keys[a:b], prepend=0).view(np.uint64)),
+         "data": pack(values[a:b].view(np.uint64))}
+        for a, b in zip(starts, np.append(starts[1:], len(keys)), strict=True)
+    ]
+    return pa.RecordBatch.from_pylist(rows, DEALT)
+
+
+def gathered(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of one bucket, ordered by key."""
+    keys, values = [], []
+    for n, k, v in zip(*(table[c].to_pylist() for c in ("entries", "keys", "data")), strict=True):
+        keys.append(np.cumsum(unpack(k, n).view(np.int64)))
+        values.append(unpack(v, n))
+    keys, values = np.concatenate(keys), np.concatenate(values)
+    order = np.argsort(keys, kind="stable")
+    return keys[order], values[order]
+
+
 def group_starts(ordered: np.ndarray) -> np.ndarray:
     """Positions in ascending values where a new value begins."""
     new = np.ones(len(ordered), bool)

@@ -23,7 +23,7 @@ from tripsense.llm import packed
 from tripsense.llm.tokens import SPACED, joined_words, slices, window_hashes, words_of
 
 #: Windows that a task gathers before it sends them on.
-BATCH_WINDOWS = 1 << 21
+BATCH_WINDOWS = 1 << 20
 
 #: Documents without an id compare as the largest id.
 NO_ID = (1 << 63) - 1
@@ -85,25 +85,31 @@ def _exchange_rows(size: int, buckets: int):
     return run
 
 
-def _repeats_of_bucket(table: pa.Table) -> pa.Table:
-    hashes, owners, known = [], [], []
-    for row in table.select(["known", "entries", "hashes", "owners"]).to_batches():
-        for is_known, n, h, o in zip(*(c.to_pylist() for c in row.columns), strict=True):
+def _repeats_of_bucket(buckets: int):
+    """Windows of this hash range that a document repeats, with the document, dealt out by document."""
+
+    def run(table: pa.Table) -> pa.Table:
+        hashes, owners, known = [], [], []
+        for is_known, n, h, o in zip(*(table[c].to_pylist() for c in ("known", "entries", "hashes", "owners")), strict=True):
             hashes.append(packed.unpack_sorted(h, n))
             owners.append(packed.unpack(o, n).view(np.int64))
             known.append(np.full(n, is_known))
-    hashes, owners, known = map(np.concatenate, (hashes, owners, known))
-    open_hashes, open_owners = hashes[~known], owners[~known]
-    order, later, _ = _later_copies(open_hashes, open_owners)
-    hashes = np.concatenate([hashes[known], open_hashes[order][later]])
-    owners = np.concatenate([owners[known], open_owners[order][later]])
-    order = np.argsort(owners, kind="stable")
-    owners, hashes = owners[order], hashes[order]
+        hashes, owners, known = map(np.concatenate, (hashes, owners, known))
+        order, later, _ = _later_copies(hashes[~known], owners[~known])
+        return pa.Table.from_batches([packed.dealt(
+            np.concatenate([owners[known], owners[~known][order][later]]),
+            np.concatenate([hashes[known], hashes[~known][order][later]]), buckets)])
+
+    return run
+
+
+def _repeats_of_documents(table: pa.Table) -> pa.Table:
+    owners, hashes = packed.gathered(table)
     starts = packed.group_starts(owners)
-    offsets = np.append(starts, len(owners)).astype(np.int32) * 8
-    repeats = pa.BinaryArray.from_buffers(pa.binary(), len(starts),
-                                          [None, pa.py_buffer(offsets), pa.py_buffer(hashes)])
-    return pa.Table.from_arrays([pa.array(owners[starts], pa.int64()), repeats], schema=_REPEATS)
+    offsets = np.append(starts, len(owners)) * 8
+    repeats = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts),
+                                               [None, pa.py_buffer(offsets), pa.py_buffer(hashes)])
+    return pa.Table.from_arrays([pa.array(owners[starts], pa.int64()), repeats.cast(pa.binary())], schema=_REPEATS)
 
 
 def _cut(size: int):
@@ -117,7 +123,7 @@ def _cut(size: int):
                 for i, repeats in enumerate(batch.column(2).slice(at, len(part))):
                     if repeats.is_valid:
                         own = slice(bounds[i], bounds[i + 1])
-                        known = np.frombuffer(b"".join(repeats.as_py()), np.uint64)
+                        known = np.frombuffer(repeats.as_py(), np.uint64)
                         hit = where[own][np.isin(hashes[own], known)]
                         np.add.at(covered, hit, 1)
                         np.add.at(covered, hit + size, -1)
@@ -146,9 +152,9 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
         texts.mapInArrow(_exchange_rows(size, buckets),
                          "bucket int, known boolean, entries long, hashes binary, owners binary")
         .groupBy("bucket")
-        .applyInArrow(_repeats_of_bucket, "owner long, repeats binary")
-        .groupBy("owner")
-        .agg(F.collect_list("repeats").alias("repeats"))
+        .applyInArrow(_repeats_of_bucket(buckets), packed.DEALT_SQL)
+        .groupBy("deal")
+        .applyInArrow(_repeats_of_documents, "owner long, repeats binary")
     )
     return (
         texts.join(repeats, F.coalesce("doc_id", F.lit(NO_ID)) == F.col("owner"), "left")

@@ -21,7 +21,9 @@ from tripsense.llm.tokens import range_hashes, slices, text_buffer
 #: Distinct words whose ids a worker remembers.
 REMEMBERED = 1 << 21
 #: Bytes of text encoded at once; more text has fewer distinct words for its size.
-ENCODED_BYTES = 1 << 22
+ENCODED_BYTES = 1 << 21
+#: Words given to the tokenizer at once; it returns far more than their ids.
+ENCODED_WORDS = 1 << 13
 
 _ASCII_SOLID = np.zeros(256, bool)
 _ASCII_SOLID[0x21:0x7F] = True
@@ -43,19 +45,23 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
-        self.bounds = np.zeros(1, np.int64)
+        self.starts = self.sizes = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-        sizes = np.concatenate([np.diff(self.bounds), np.fromiter(map(len, encoded), np.int64, len(encoded))])
-        starts = np.append(self.bounds[:-1], len(self.ids) + np.cumsum(sizes[len(self.known) :]) - sizes[len(self.known) :])
-        ids = np.concatenate([self.ids, np.fromiter((i for e in encoded for i in e), np.uint32)])
+        sizes, ids = [], [self.ids]
+        for at in range(0, len(parts), ENCODED_WORDS):
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(
+                parts[at : at + ENCODED_WORDS], add_special_tokens=False)]
+            sizes += map(len, encoded)
+            ids.append(np.fromiter((i for e in encoded for i in e), np.uint32))
+        new_sizes = np.array(sizes, np.int64)
         known = np.concatenate([self.known, hashes])
         order = np.argsort(known)
-        self.known, sizes, starts = known[order], sizes[order], starts[order]
-        self.bounds = np.append(0, np.cumsum(sizes))
-        self.ids = ids[np.arange(self.bounds[-1]) + np.repeat(starts - self.bounds[:-1], sizes)]
+        self.known = known[order]
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(new_sizes) - new_sizes])[order]
+        self.sizes = np.concatenate([self.sizes, new_sizes])[order]
+        self.ids = np.concatenate(ids)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, joined, and the bounds of each text's part."""
@@ -80,9 +86,9 @@ class WordEncoder:
             self._learn(distinct[new], [
                 data[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
         word = np.searchsorted(self.known, distinct)[which]
-        sizes = self.bounds[word + 1] - self.bounds[word]
+        sizes = self.sizes[word]
         bounds = np.append(0, np.cumsum(sizes))
-        ids = self.ids[np.arange(bounds[-1]) + np.repeat(self.bounds[word] - bounds[:-1], sizes)]
+        ids = self.ids[np.arange(bounds[-1]) + np.repeat(self.starts[word] - bounds[:-1], sizes)]
         return ids, bounds[np.searchsorted(starts, offsets)]
 
 

@@ -7,6 +7,7 @@ batches are drawn; no sequence crosses documents and none needs padding.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 from tripsense.llm.tokens import range_hashes, slices, text_buffer
 
 #: Distinct words whose ids a worker remembers.
-REMEMBERED = 1 << 21
+REMEMBERED = 1 << 20
 #: Bytes of text encoded at once; more text has fewer distinct words for its size.
-ENCODED_BYTES = 1 << 21
+ENCODED_BYTES = 1 << 20
 #: Words given to the tokenizer at once; it returns far more than their ids.
 ENCODED_WORDS = 1 << 13
 
@@ -94,6 +95,8 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> WordEncoder:
+    # Spark runs a task per core; threads of the tokenizer would only add memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     return WordEncoder(Tokenizer.from_file(path))

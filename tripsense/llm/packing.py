@@ -19,29 +19,66 @@ from pyspark.sql import functions as F
 
 from tripsense.llm.tokens import range_hashes, slices, text_buffer
 
-#: Distinct words whose ids a worker remembers.
-REMEMBERED = 1 << 20
-#: Bytes of text encoded at once; more text has fewer distinct words for its size.
+#: Distinct parts of texts whose ids a worker remembers.
+REMEMBERED = 1 << 19
+#: Bytes of text encoded at once; more text has fewer distinct parts for its size.
 ENCODED_BYTES = 1 << 20
-#: Words given to the tokenizer at once; it returns far more than their ids.
-ENCODED_WORDS = 1 << 13
+#: Parts given to the tokenizer at once; it returns far more than their ids.
+ENCODED_PARTS = 1 << 12
 
-_ASCII_SOLID = np.zeros(256, bool)
-_ASCII_SOLID[0x21:0x7F] = True
+
+_LETTER, _DIGIT, _MARK, _SPACE, _OTHER = 1, 2, 4, 8, 16
+
+
+def _kinds() -> tuple[bytes, bytes]:
+    """The kind of every byte, and the kinds before which byte-level BPE always splits after that byte."""
+    kind = np.zeros(256, np.uint8)
+    kind[0x21:0x7F] = _MARK
+    kind[ord("|")] = _OTHER  # special tokens such as <|endoftext|> hold it after a letter
+    kind[list(b"0123456789")] = _DIGIT
+    kind[list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")] = _LETTER
+    kind[0x20] = _SPACE
+    before = np.zeros(256, np.uint8)
+    before[0x21:0x7F] = _SPACE
+    before[kind == _LETTER] |= _DIGIT | _MARK
+    before[kind == _DIGIT] |= _LETTER | _MARK
+    return kind.tobytes(), before.tobytes()
+
+
+_KIND, _SPLITS_BEFORE = _kinds()
+_SOLID = np.frombuffer(_SPLITS_BEFORE, np.uint8) > 0
 # First bytes of two-byte characters from U+00C0 on, none of which is white space.
 _TWO_BYTE_SOLID = np.zeros(256, bool)
 _TWO_BYTE_SOLID[0xC3:0xE0] = True
 
 
-class WordEncoder:
-    """Encodes texts word by word, each distinct word once.
+def _splits(buffer: np.ndarray) -> np.ndarray:
+    """Bytes that surely open a new part of the text, whatever else surrounds them."""
+    data = buffer.tobytes()
+    kind, before = (np.frombuffer(data.translate(table), np.uint8) for table in (_KIND, _SPLITS_BEFORE))
+    found = np.zeros(len(buffer), bool)
+    found[1:] = kind[1:] & before[:-1]
+    space = np.flatnonzero(buffer[2:] == 0x20) + 2
+    found[space] |= (buffer[space - 1] >= 0x80) & _TWO_BYTE_SOLID[buffer[space - 2]]
+    after_line = np.flatnonzero(buffer[1:-1] == 0x0A) + 2
+    found[after_line] = _SOLID[buffer[after_line - 2]] & _SOLID[buffer[after_line]]
+    return found
+
+
+class PartEncoder:
+    """Encodes texts part by part, each distinct part once.
 
-    Byte-level BPE splits a text before a single space that follows a character which is not white
-    space, whatever surrounds it, so the ids of such parts add up to the ids of the text.
+    Byte-level BPE first splits a text, among others before a single space, between ASCII letters, digits
+    and marks, and after a single line break. Ids never cross such a split, so the ids of the parts
+    add up to the ids of the text.
     """
 
     def __init__(self, tokenizer) -> None:
         self.tokenizer = tokenizer
+        # The vocabulary writes every byte as one character.
+        vocabulary = tokenizer.get_vocab()
+        self.id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.id_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._forget()
 
     def _forget(self) -> None:
@@ -49,29 +86,37 @@ class WordEncoder:
         self.starts = self.sizes = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
-        sizes, ids = [], [self.ids]
-        for at in range(0, len(parts), ENCODED_WORDS):
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(
-                parts[at : at + ENCODED_WORDS], add_special_tokens=False)]
-            sizes += map(len, encoded)
-            ids.append(np.fromiter((i for e in encoded for i in e), np.uint32))
-        new_sizes = np.array(sizes, np.int64)
+    def _encode(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all parts, and how many each has; parts that stay apart when joined are encoded as one text."""
+        joined = b"".join(parts)
+        ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
+        starts = np.append(0, ends[:-1])
+        alone = starts[~_splits(np.frombuffer(joined, np.uint8))[starts]].tolist()
+        texts = [joined[a:b].decode() for a, b in zip(alone, [*alone[1:], len(joined)], strict=True)]
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.array([i for e in encoded for i in e.ids], np.uint32)
+        reached = np.cumsum(self.id_bytes[ids])
+        last = np.minimum(np.searchsorted(reached, ends), len(ids) - 1)
+        if (reached[last] != ends).any():
+            raise ValueError("the tokenizer is not a byte-level BPE")
+        return ids, np.diff(last, prepend=-1)
+
+    def _learn(self, hashes: np.ndarray, parts: list[bytes]) -> None:
+        found = [self._encode(parts[at : at + ENCODED_PARTS]) for at in range(0, len(parts), ENCODED_PARTS)]
+        new_sizes = np.concatenate([sizes for _, sizes in found])
         known = np.concatenate([self.known, hashes])
-        order = np.argsort(known)
+        order = np.argsort(known, kind="stable")
         self.known = known[order]
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(new_sizes) - new_sizes])[order]
         self.sizes = np.concatenate([self.sizes, new_sizes])[order]
-        self.ids = np.concatenate(ids)
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in found)])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, joined, and the bounds of each text's part."""
         buffer, offsets = text_buffer(texts)
         if not len(buffer):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        cut = np.zeros(len(buffer), bool)
-        cut[1:] = (buffer[1:] == 0x20) & _ASCII_SOLID[buffer[:-1]]
-        cut[2:] |= (buffer[2:] == 0x20) & (buffer[1:-1] >= 0x80) & _TWO_BYTE_SOLID[buffer[:-2]]
+        cut = _splits(buffer)
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(buffer))
@@ -84,22 +129,21 @@ class WordEncoder:
             new = self.known[np.minimum(np.searchsorted(self.known, distinct), len(self.known) - 1)] != distinct
         if new.any():
             data, at = buffer.tobytes(), first[new]
-            self._learn(distinct[new], [
-                data[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
-        word = np.searchsorted(self.known, distinct)[which]
-        sizes = self.sizes[word]
+            self._learn(distinct[new], [data[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
+        part = np.searchsorted(self.known, distinct)[which]
+        sizes = self.sizes[part]
         bounds = np.append(0, np.cumsum(sizes))
-        ids = self.ids[np.arange(bounds[-1]) + np.repeat(self.starts[word] - bounds[:-1], sizes)]
+        ids = self.ids[np.arange(bounds[-1]) + np.repeat(self.starts[part] - bounds[:-1], sizes)]
         return ids, bounds[np.searchsorted(starts, offsets)]
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> WordEncoder:
+def _encoder(path: str) -> PartEncoder:
     # Spark runs a task per core; threads of the tokenizer would only add memory.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return WordEncoder(Tokenizer.from_file(path))
+    return PartEncoder(Tokenizer.from_file(path))
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:

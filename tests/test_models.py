@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.duck import duck_rows
 from tests.test_trip_reports import _trip_time
@@ -38,6 +39,14 @@ def test_category_classifier_beats_guessing(spark, sf_dir):
     frame = models._category_frame(spark.read.parquet(f"{sf_dir}/trip_log.parquet"))
     _, accuracy, majority = models.fit_category_classifier(frame, holdout=0.3)
     assert accuracy >= majority - 0.02
+    # Trips made up for the test: the purpose alone tells the category.
+    made_up = spark.range(2000).select(
+        F.lit("03-01-2021 08:00").alias("start_text"), F.lit("A").alias("origin"), F.lit("B").alias("destination"),
+        (F.col("id") % 50).cast("int").alias("distance"),
+        F.when(F.xxhash64("id") % 2 == 0, "Entrega").otherwise("Lazer").alias("purpose"),
+    ).withColumn("category", F.when(F.col("purpose") == "Entrega", "Negocio").otherwise("Pessoal"))
+    _, accuracy, majority = models.fit_category_classifier(models._category_frame(made_up), holdout=0.3)
+    assert accuracy > 0.95 and majority < 0.6
     out = models.trip_category_classifier(spark, sf_dir)
     unknown = duck_rows(sf_dir, "select count(*) from trip_log where category is null or "
                         "lower(trim(strip_accents(category))) not in ('negocio', 'negocios', 'pessoal')")[0][0]
@@ -69,10 +78,20 @@ def test_forecast_is_the_least_squares_trend(spark, sf_dir):
     assert checked > 10
 
 
-def test_anomaly_model_flags_far_readings(spark, sf_dir):
+def test_anomaly_scores_find_planted_outliers(spark):
+    # Readings made up for the test: two places with their own usual range, then one far value at each.
+    schema = "sensor_id string, location string, observed_at timestamp_ntz, temperature double, humidity double"
+    usual = [(f"{p}{i}", p, None, base + i % 5, 50.0 + i % 3) for p, base in (("A", 10.0), ("B", 30.0)) for i in range(50)]
+    new = [("a-far", "A", None, 31.0, 51.0), ("a-usual", "A", None, 12.0, 51.0), ("b-usual", "B", None, 31.0, 51.0),
+           ("b-damp", "B", None, 32.0, 90.0), ("unknown", "C", None, 500.0, 500.0), ("empty", "A", None, None, None)]
+    baselines = models.location_baselines(spark.createDataFrame(usual, schema))
+    scored = models.anomaly_scores(spark.createDataFrame(new, schema), baselines).collect()
+    assert len(scored) == len(new)
+    assert {r.sensor_id for r in scored if r.is_anomaly} == {"a-far", "b-damp"}
+
+
+def test_anomaly_model_scores_every_accepted_reading(spark, sf_dir):
     out = models.sensor_anomaly_model(spark, sf_dir)
-    flagged = out.where("is_anomaly").collect()
-    assert all((r.temperature_score or 0) > 3.5 or (r.humidity_score or 0) > 3.5 for r in flagged)
     assert out.count() == models.si.accepted_readings(
         spark.read.parquet(f"{sf_dir}/sensor_messages.parquet"), spark.read.parquet(f"{sf_dir}/sensor_readings.parquet")
     ).count()

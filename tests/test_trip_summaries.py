@@ -16,6 +16,7 @@ CASES = [
     (ts.trip_daily_summary, ts.TRIP_DAILY_SUMMARY_SQL),
     (ts.trip_daily_summary_by_trip, ts.TRIP_DAILY_SUMMARY_BY_TRIP_SQL),
     (ts.trip_daily_summary_by_start, ts.TRIP_DAILY_SUMMARY_BY_START_SQL),
+    (ts.trip_daily_summary_clean, ts.TRIP_DAILY_SUMMARY_CLEAN_SQL),
     (ts.trip_distinct_grain, ts.TRIP_DISTINCT_GRAIN_SQL),
     (ts.trip_daily_purpose_counts, ts.TRIP_DAILY_PURPOSE_COUNTS_SQL),
 ]

@@ -40,13 +40,15 @@ def asof_latest(
     right_values: list[str],
     bucket: str = "hour",
     prefix: str = "r_",
+    keep_unusable: bool = True,
 ) -> DataFrame:
     """Left rows with the latest right row at or before ``left_time`` with equal key.
 
     Ties on the right time are broken by the smallest ``right_tiebreak``. Right
     columns come back prefixed with ``prefix`` (NULL when no right row
-    qualifies). Left rows with a NULL key or time get NULLs; right rows with a
-    NULL key or time never match. Each left row travels through the event
+    qualifies). Left rows with a NULL key or time get NULLs, or are left out
+    without another scan when ``keep_unusable`` is off; right rows with a NULL
+    key or time never match. Each left row travels through the event
     table as a struct, so it is never joined back to itself.
     """
     right_cols = [right_time, right_tiebreak, *[c for c in right_values if c not in (right_time, right_tiebreak)]]
@@ -82,10 +84,7 @@ def asof_latest(
         .where(F.col("_kind") == 1)
         .select("_key", "_bucket", "_left", "_in")
     )
-    best = rights.groupBy("_key", F.date_trunc(bucket, "_time").alias("_bucket")).agg(F.min("_r").alias("_best"))
-    touched = lefts.select("_key", F.date_trunc(bucket, "_time").alias("_bucket")).distinct()
-    buckets = best.unionByName(touched.withColumn("_best", F.lit(None).cast(best.schema["_best"].dataType)))
-    buckets = buckets.groupBy("_key", "_bucket").agg(F.min("_best").alias("_best"))
+    buckets = events.groupBy("_key", "_bucket").agg(F.min("_r").alias("_best"))
     before = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = buckets.withColumn("_prev", F.min("_best").over(before)).select("_key", "_bucket", "_prev")
     matched = in_bucket.join(carried, ["_key", "_bucket"], "left").select(
@@ -95,6 +94,8 @@ def asof_latest(
         *[F.col(f"_left.{c}").alias(c) for c in left_cols],
         *[F.col(f"_m.{c}").alias(f"{prefix}{c}") for c in right_cols],
     )
+    if not keep_unusable:
+        return found
     unmatched = left.where(~usable | usable.isNull()).select(
         *[F.col(c) for c in left_cols],
         *[F.lit(None).cast(right.schema[c].dataType).alias(f"{prefix}{c}") for c in right_cols],

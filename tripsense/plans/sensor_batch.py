@@ -226,6 +226,7 @@ def trip_start_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
         right_time="observed_at",
         right_tiebreak="sensor_id",
         right_values=["temperature", "humidity"],
+        keep_unusable=False,
     )
     return joined.select(
         "start_text",

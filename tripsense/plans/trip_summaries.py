@@ -120,6 +120,21 @@ select trip_date, cast(sum(n) as int) n_trips,
 from d group by trip_date
 """
 
+TRIP_DAILY_SUMMARY_CLEAN_SQL = f"""
+with r as (select distinct * from trip_log),
+d as (select {TRIP_DAY_SQL} as trip_date, distance,
+        lower(trim(strip_accents(category))) as category, lower(trim(strip_accents(purpose))) as purpose
+      from r)
+select trip_date, cast(count(*) as int) n_trips,
+  cast(count(*) filter (where category in ('negocio', 'negocios')) as int) n_business,
+  cast(count(*) filter (where category = 'pessoal') as int) n_personal,
+  max(distance) max_distance, min(distance) min_distance,
+  {_mean_sql('sum(distance)', 'count(distance)')} avg_distance,
+  cast(count(*) filter (where purpose = 'reuniao') as int) n_meeting,
+  cast(count(*) filter (where purpose <> 'reuniao') as int) n_non_meeting
+from d where trip_date is not null group by trip_date
+"""
+
 TRIP_DISTINCT_GRAIN_SQL = f"""
 select distinct {TRIP_DAY_SQL} as trip_date, distance, category, 1 as n_rows,
   case when category = 'Negocio' then 1 else 0 end is_business,

@@ -44,8 +44,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Uses ``spark.checkpoint.dir`` when the session has one. Where it is unset,
-    a ``_checkpoints`` folder under the session's warehouse directory (the
-    storage the cluster uses for its tables) is set as the checkpoint folder.
+    a ``_checkpoints`` folder under the session's warehouse directory is set as
+    the checkpoint folder. A cluster whose warehouse is a plain local path must
+    name the folder itself: its executors could not read each other's files.
     """
     sc = spark.sparkContext
     jdir = sc._jsc.sc().getCheckpointDir()
@@ -54,6 +55,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
     if not conf_dir:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local") and warehouse.startswith(("/", "file:")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         conf_dir = f"{warehouse.rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(conf_dir)
     return sc._jsc.sc().getCheckpointDir().get()

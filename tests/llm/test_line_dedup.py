@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 from tripsense.llm.line_dedup import remove_repeated_lines
@@ -12,10 +13,12 @@ def direct_search(rows, run, order):
     for i in order:
         lines = [(k, x.strip(" \t\r\x0b\f")) for k, x in enumerate((rows[i][1] or "").split("\n"))]
         lines = [(k, x) for k, x in lines if x]
-        for a in range(len(lines) - run + 1):
-            window = tuple(x for _, x in lines[a : a + run])
+        for a, size in itertools.product(range(len(lines)), range(1, run + 1)):
+            window = tuple(x for _, x in lines[a : a + size])
+            if len(window) < size or size < run and len(" ".join(window).split()) < 8:
+                continue
             if window in seen:
-                gone.append((i, lines[a][0], lines[a + run - 1][0]))
+                gone.append((i, lines[a][0], lines[a + size - 1][0]))
             seen.add(window)
     out = []
     for i, (doc_id, text) in enumerate(rows):
@@ -37,6 +40,22 @@ def test_matches_direct_search(spark):
             x for x in direct_search(rows, run, range(len(rows))) if x[0] != 84)
 
 
+def test_few_lines_with_many_words_match_direct_search(spark):
+    rng = random.Random(9)  # made-up lines of 1 to 12 words
+    pool = [" ".join(f"w{k}" for _ in range(k)) for k in range(1, 13)] + [" "]
+    rows = [(i, "\n".join(rng.choices(pool, k=rng.randint(1, 4)))) for i in range(120)]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["text"], r["n_deleted"]) for r in got) == direct_search(rows, 3, range(len(rows)))
+
+
+def test_copies_on_one_line_go(spark):
+    long, chinese = "one line with more than eight words in it", "这是一行没有空格的文字"
+    rows = [(1, long), (2, long), (3, chinese), (4, chinese), (5, "few words"), (6, "few words"), (7, f"new\n{long}\nend")]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {
+        1: long, 2: "", 3: chinese, 4: "", 5: "few words", 6: "few words", 7: "new\nend"}
+
+
 def test_repeated_rows_and_null_ids(spark):
     rows = [(1, "a\nb\nc"), (1, "a\nb\nc"), (None, "a\nb\nc\nd"), (None, "a\nb\nc\nd"), (2, "q")]
     got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), 3).collect()

@@ -1,10 +1,11 @@
 """Removal of runs of lines that already occurred earlier.
 
-Winnowing finds what to compare: of the line hashes in every window of ``run`` lines the smallest is
-selected. Two texts that share a run of that length select the same line in it, so lines selected
-only once settle that most text is unique. From each line selected twice or more, the match is
-extended both ways: all windows of ``run`` lines that hold it are looked up, the first of equal windows
-stays, and the lines under later ones form the runs that go.
+A run counts by its lines or by its words, so a long passage counts even on a single line. Winnowing
+finds what to compare: every line that counts by itself is selected, and of the line hashes in every
+window that begins with a shorter line the lowest. Two texts that share a run select the same line in
+it, so lines selected only once settle that most text is unique. From each line selected twice or more, the match is extended both ways: all
+windows that hold it and count are looked up, the first of equal windows stays, and the lines under
+later ones form the runs that go.
 """
 
 from __future__ import annotations
@@ -18,34 +19,51 @@ SPACES = " \t\r\x0b\f"
 _KEY = ("doc_id", "text_key")
 
 
-def _selected(docs: DataFrame, run: int) -> DataFrame:
+#: Between words; in scripts written without spaces each character is a word.
+_WORD_GAP = r"\s+|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])(?=\S)"
+
+
+def _windows(lines: str, run: int, min_words: int) -> str:
+    """All windows of ``run`` lines, and of fewer lines with ``min_words`` words or more, as SQL."""
+    def of(size: int) -> str:
+        enough = "" if size == run else f" AND aggregate(w.words, 0, (n, x) -> n + x) >= {min_words}"
+        return f"filter(transform({lines}, (x, i) -> slice({lines}, i + 1, {size})), w -> size(w) = {size}{enough})"
+
+    return f"concat({', '.join(of(size) for size in range(1, run + 1))})"
+
+
+def _selected(docs: DataFrame, run: int, min_words: int) -> DataFrame:
     """Selected lines of each document with the lines around them: ``hash``, ``at`` and ``around``.
 
-    ``around`` holds (number, hash) of up to ``run`` - 1 lines with text before and after the line.
+    ``around`` holds up to ``run`` - 1 lines with text before and after the line, each with its hash, its place
+    ``at`` among the lines with text, its number ``no`` and its ``words``, counted up to ``min_words``.
     """
-    lines = docs.select(*_KEY, F.expr(
-        f"filter(transform(split(text, '\\n'), (x, i) -> struct(i AS no, btrim(x, '{SPACES}') AS line)), x -> x.line <> '')"
-    ).alias("lines"))
-    lines = lines.where(F.size("lines") >= run).select(
-        *_KEY, F.expr("transform(lines, x -> struct(x.no AS no, xxhash64(x.line) AS hash))").alias("lines"))
-    chosen = lines.withColumn("at", F.explode(F.expr(
-        f"array_distinct(transform(sequence(1, size(lines) - {run - 1}), "
-        f"i -> array_min(transform(slice(lines, i, {run}), (x, k) -> struct(x.hash AS hash, i + k AS at))).at))")))
+    lines = F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("no"), F.btrim(x, F.lit(SPACES)).alias("line"))),
+                     lambda x: x["line"] != "")
+    lines = docs.select(*_KEY, F.transform(lines, lambda x, i: F.struct(
+        F.xxhash64(x["line"]).alias("hash"), (i + 1).alias("at"), x["no"].alias("no"),
+        F.when(x["line"].rlike(rf"^(?:\S++\s++){{{min_words - 1}}}\S"), min_words)
+        .otherwise(F.size(F.split(x["line"], _WORD_GAP, min_words))).alias("words"))).alias("lines"))
+    long = f"transform(filter(lines, x -> x.words >= {min_words}), x -> x.at)"
+    short = [f"transform(filter(lines, x -> x.words < {min_words}), x -> array_min(slice(lines, x.at, {size})).at)"
+             for size in range(2, run + 1)]
+    chosen = lines.withColumn("at", F.explode_outer(F.expr(f"array_distinct(concat({', '.join([long, *short])}))"))) \
+        .where("at IS NOT NULL")
     first = F.greatest(F.col("at") - run + 1, F.lit(1))
-    return chosen.select(*_KEY, F.col("lines")[F.col("at") - 1]["hash"].alias("hash"),
+    return chosen.select(*_KEY, "at", F.col("lines")[F.col("at") - 1]["hash"].alias("hash"),
                          F.slice("lines", first, F.col("at") - first + run).alias("around"))
 
 
-def repeated_runs(docs: DataFrame, run: int) -> DataFrame:
+def repeated_runs(docs: DataFrame, run: int, min_words: int) -> DataFrame:
     """Maximal runs to delete: ``doc_id``, ``text_key`` and numbers ``first`` and ``last`` of their lines."""
-    selected = _selected(docs, run)
+    selected = _selected(docs, run, min_words)
     several = selected.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     windows = (
         selected.join(several, "hash", "left_semi")
         .select(*_KEY, F.explode(F.expr(
-            f"transform(sequence(1, size(around) - {run - 1}), i -> slice(around, i, {run}))")).alias("w"))
+            f"filter({_windows('around', run, min_words)}, w -> exists(w, x -> x.at = at))")).alias("w"))
         .select(*_KEY, F.xxhash64(F.col("w.hash")).alias("window"), F.col("w")[0]["no"].alias("first"),
-                F.col("w")[run - 1]["no"].alias("last"))
+                F.element_at("w", -1)["no"].alias("last"))
         .distinct()
     )
     place = F.struct("doc_id", "text_key", "first")
@@ -60,20 +78,22 @@ def repeated_runs(docs: DataFrame, run: int) -> DataFrame:
     )
 
 
-def remove_repeated_lines(docs: DataFrame, run: int = 3) -> DataFrame:
-    """Delete every run of ``run`` or more lines that occurred earlier, in this or another document.
+def remove_repeated_lines(docs: DataFrame, run: int = 3, min_words: int = 8) -> DataFrame:
+    """Delete every run of lines that occurred earlier, in this or another document.
+
+    A run has ``run`` or more lines, or ``min_words`` or more words on fewer lines.
 
     Returns one row per input row with its columns, ``text`` without the deleted lines, and ``n_lines`` and
     ``n_deleted``, which replace columns of these names. Earlier means a smaller document id, then a smaller
     hash of the text, then an earlier line; a null id comes first. Runs are judged on the input. Lines are
     compared without white space at their ends; blank lines do not count, and go with the run around them.
-    Rows that repeat both id and text are one document and get equal results. Texts of fewer lines, null and
-    empty texts stay as they are.
+    Rows that repeat both id and text are one document and get equal results. Texts with fewer
+    lines and words, null and empty texts stay as they are.
     """
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id"), F.xxhash64("text").alias("text_key"),
                        F.col("text"))
     runs = (
-        repeated_runs(rows.where(F.col("text").contains("\n")), run)
+        repeated_runs(rows, run, min_words)
         .groupBy(F.col("doc_id").alias("run_id"), F.col("text_key").alias("run_key"))
         .agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     )

@@ -51,7 +51,7 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> Data
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of three or more lines that occurred earlier are deleted; what is left of each document, as a digest."""
+    """Runs of three lines or eight words that occurred earlier are deleted; what is left of each document, as a digest."""
     return remove_repeated_lines(read_input(spark, data_dir, "documents")).select(
         "doc_id", "n_lines", "n_deleted", F.sha2("text", 256).alias("text_sha256"))
 

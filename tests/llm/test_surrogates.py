@@ -49,5 +49,19 @@ def test_collisions_are_drawn_again(spark, monkeypatch):
     assert table.select("surrogate").distinct().count() == table.count() == 150
 
 
+def test_addresses_in_any_script_are_replaced(spark):
+    # Made-up addresses; the last three have few or no letters and digits to draw anew.
+    names = ["Γιώργος", "محمد", "王小明", "łął", "हिन्दी", "김철수", "Юлия", "٣٤٥"]
+    mails = [f"{n}@{n}.example" for n in names] + ["王@王.王", "_@-.com", "__@-.com"] + [f"{c}@-.org" for c in "abcdefghijklmnopqrstuvwxyz"]
+    docs = spark.createDataFrame([(i, f"to {m} now") for i, m in enumerate(mails)], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in surrogates.replace_personal_data(docs, "key").collect()}
+    assert len(set(got.values())) == len(mails)
+    for i in range(len(mails)):
+        assert re.fullmatch(r"to \S+@\S+\.\w+ now", got[i]) and got[i] not in {f"to {m} now" for m in mails}
+    for i, name in enumerate(names):
+        assert name not in got[i] and name.lower() not in got[i]
+    assert re.match(r"to [α-ω]", got[0].lower()) and re.match(r"to [\u0600-\u06ff]{4}@", got[1])
+
+
 def test_empty_table(spark):
     assert surrogates.replace_personal_data(spark.createDataFrame([], "doc_id long, text string"), "k").collect() == []

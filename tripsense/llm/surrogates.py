@@ -19,7 +19,7 @@ from tripsense.session import checkpoint_dir
 
 #: Kinds of entities and their patterns, the most specific first.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"[\p{L}\p{M}\p{N}._%+-]+@[\p{L}\p{M}\p{N}-]+(?:\.[\p{L}\p{M}\p{N}-]+)+",
     "token": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{32,}(?![A-Za-z0-9_-])",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
@@ -40,6 +40,15 @@ FAMILY_SYLLABLES = {
     "cyrillic": ["ба", "вер", "гол", "дан", "жар", "зим", "кор", "лес", "мар", "нов", "пет", "рос", "сан", "тих", "фед", "чер"],
 }
 
+#: Letters that replace those of a script; a letter of any other script becomes a Latin one.
+LETTERS = {
+    "Cyrillic": "абвгдежзиклмнопрстуфхцчшэюя",
+    "Greek": "αβγδεζηθικλμνξοπρτυφχψω",
+    "Arabic": "ابتثجحخدذرزسشصضطظعغفقكلمنهوي",
+    "Hebrew": "אבגדהוזחטיכלמנסעפצקרשת",
+    "Han": "安白成大东方高光海和华江金开林明南平青山水天文西新阳永中",
+}
+
 
 def _is(kind: str) -> Column:
     return F.col("entity").rlike(f"^(?:{PATTERNS[kind]})$")
@@ -62,13 +71,24 @@ def _number(digits: Column, at: int, below: int) -> Column:
 
 
 def _in_form(text: Column, digits: Column) -> Column:
-    """Replace letters and digits one by one, keeping their kind and case and all else."""
-    return F.array_join(F.transform(F.split(text, ""), lambda c, i: (
-        F.when(c.rlike("^[0-9]$"), (_at(digits, i) % 10).cast("string"))
-        .when(c.rlike("^[a-zß-ÿ]$"), F.char((_at(digits, i) % 26 + 97)))
-        .when(c.rlike("^[A-ZÀ-Þ]$"), F.char((_at(digits, i) % 26 + 65)))
-        .when(c.rlike("^\\p{IsCyrillic}$"), F.substring(F.lit("абвгдежзиклмнопрстуфхцчшэюя"), (_at(digits, i) % 26 + 1).cast("int"), 1))
-        .otherwise(c))), "")
+    """Replace letters, their marks and digits one by one, keeping script and case where known, and all else."""
+    def new(c: Column, i: Column) -> Column:
+        drawn = _at(digits, i)
+        latin = F.char(drawn % 26 + 97)
+        out = F.when(c.rlike("^[0-9]$"), (drawn % 10).cast("string")).when(c.rlike("^[a-z]$"), latin)
+        out = out.when(c.rlike("^[A-Z]$"), F.upper(latin)).when(~c.rlike("^[\\p{L}\\p{M}\\p{N}]$"), c)
+        for script, letters in LETTERS.items():
+            letter = F.substring(F.lit(letters), (drawn % len(letters) + 1).cast("int"), 1)
+            out = out.when(c.rlike(f"^[\\p{{Is{script}}}&&\\p{{L}}]$"), F.when(c.rlike("^\\p{Lu}$"), F.upper(letter)).otherwise(letter))
+        return out.when(c.rlike("^\\p{N}$"), (drawn % 10).cast("string")).when(c.rlike("^\\p{Lu}$"), F.upper(latin)).otherwise(latin)
+
+    return F.array_join(F.transform(F.split(text, ""), new), "")
+
+
+def _longer(text: Column, digits: Column, attempt: Column) -> Column:
+    """Lengthen what is still taken after three new draws, and at once what has nothing to replace."""
+    more = F.when(text.rlike("[\\p{L}\\p{N}]"), F.greatest(attempt - 3, F.lit(0))).otherwise(attempt)
+    return F.concat(text, F.substr(F.translate(digits, "0123456789", "ghijklmnop"), F.lit(1), more))
 
 
 def _at(digits: Column, i: Column) -> Column:
@@ -125,7 +145,8 @@ def _surrogate(key: str) -> Column:
     host = F.substring_index(entity, "@", -1)
     top = F.substring_index(host, ".", -1)
     site = F.substr(host, F.lit(1), F.length(host) - F.length(top) - 1)
-    email = F.concat(_in_form(F.substring_index(entity, "@", 1), digits), F.lit("@"),
+    attempt = F.col("attempt")
+    email = F.concat(_longer(_in_form(F.substring_index(entity, "@", 1), digits), digits, attempt), F.lit("@"),
                      _in_form(site, _draw(key, F.lower(host))), F.lit("."), top)
     octets = F.array_join(F.array(*((_number(digits, 1 + 7 * k, 254) + 1).cast("string") for k in range(4))), ".")
     abroad = F.regexp_extract(entity, r"^(\+[0-9]{1,3}[ .-])?", 1)
@@ -134,11 +155,11 @@ def _surrogate(key: str) -> Column:
     card = _laid_out(entity, _with_check_sum(_bare(entity), _in_form(_bare(entity), digits)))
     token = F.when(entity.rlike("^[0-9a-f]+$"), F.substr(F.concat(digits, F.sha2(digits, 256)), F.lit(1), F.length(entity))) \
         .when(entity.rlike("^[0-9A-F]+$"), F.upper(F.substr(F.concat(digits, F.sha2(digits, 256)), F.lit(1), F.length(entity)))) \
-        .otherwise(_in_form(entity, digits))
+        .otherwise(_longer(_in_form(entity, digits), digits, attempt))
     return (
         F.when(kind == "email", email).when(kind == "ip", octets).when(kind == "phone", phone)
         .when(kind == "card", card)
-        .when(kind == "name", _name(entity, digits, F.col("attempt"))).otherwise(token)
+        .when(kind == "name", _name(entity, digits, attempt)).otherwise(token)
     )
 
 

@@ -47,3 +47,10 @@ def test_order_does_not_change_the_verdict(spark, monkeypatch, sf_dir):
 
 def test_empty_table(spark):
     assert quality_rules.apply_rules(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_windows_that_share_most_of_their_hash_are_not_equal(spark):
+    # Made-up words; the hashes of the first two windows of "b c" differ in their top 20 bits alone.
+    text = "w1357467 b c w5477131 b c" + " f" * 530_000
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert quality_rules.measured(docs).first()["n_repeat_words"] == 530_000

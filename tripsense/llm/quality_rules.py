@@ -43,8 +43,7 @@ def measured(docs: DataFrame) -> DataFrame:
 
     ``n_words``, ``word_chars`` (characters in words), ``n_symbols``, ``n_dup_lines`` (lines with a word that
     equal an earlier line) and ``n_repeat_words`` (words in windows of three words that occur twice or more in
-    the text). Each window's hash shares one number with its place, so that sorting the numbers brings equal
-    windows together; the place takes only the bits that the text's length needs.
+    the text). Each window's hash is sorted together with its place, which brings equal windows together.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
@@ -53,14 +52,13 @@ def measured(docs: DataFrame) -> DataFrame:
         F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"))
     rows = rows.select(
         "doc_id", "text", "words", F.when(F.col("words")[0] == "", 0).otherwise(F.size("words")).alias("n_words"),
-        F.size(F.split(F.conv(F.size("words").cast("string"), 10, 2), "")).alias("bits"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"))
     rows = rows.withColumn("windows", F.sort_array(F.expr(
         "transform(slice(words, 1, greatest(n_words - 2, 0)), (w, i) -> "
-        "shiftleft(xxhash64(w, get(words, i + 1), get(words, i + 2)), bits) | i)")))
+        "struct(xxhash64(w, get(words, i + 1), get(words, i + 2)) AS hash, i AS at))")))
     rows = rows.withColumn("again", F.expr(
-        "transform(filter(windows, (x, i) -> shiftright(x, bits) = shiftright(get(windows, i + 1), bits) "
-        "OR shiftright(x, bits) = shiftright(get(windows, i - 1), bits)), x -> x & (shiftleft(1L, bits) - 1))"))
+        "transform(filter(windows, (x, i) -> x.hash = get(windows, i + 1).hash "
+        "OR x.hash = get(windows, i - 1).hash), x -> x.at)"))
     covered = F.concat("again", F.expr("transform(again, x -> x + 1)"), F.expr("transform(again, x -> x + 2)"))
     return rows.select(
         "doc_id", "text", F.col("n_words").cast("long").alias("n_words"),

@@ -17,6 +17,8 @@ from tripsense.llm.jaccard_join import similar_documents
 from tripsense.llm.line_dedup import remove_repeated_lines
 from tripsense.llm.packing import pack_documents
 from tripsense.llm.quality_rules import apply_rules
+from tripsense.llm.simhash import near_duplicates
+from tripsense.llm.source_audit import source_divergence
 from tripsense.llm.substring_dedup import remove_repeated_passages
 from tripsense.llm.surrogates import replace_personal_data
 from tripsense.llm.warc import read_archive, write_archive
@@ -116,3 +118,14 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 13 or more words that an earlier document holds are removed; the kept words as a digest."""
     return remove_repeated_passages(read_input(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents connected by SimHash fingerprints over runs of four words that differ in at most four bits."""
+    return near_duplicates(read_input(spark, data_dir, "documents")).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that each source uses most beyond the others."""
+    return source_divergence(read_input(spark, data_dir, "documents"))

@@ -49,8 +49,8 @@ def brute_force(rows, min_docs, top):
 @pytest.mark.parametrize("small", [False, True])
 def test_matches_direct_calculation(spark, monkeypatch, small):
     if small:  # many hand-overs between tasks, many blocks
-        monkeypatch.setattr(source_audit, "HELD_CHUNKS", 20)
-        monkeypatch.setattr(source_audit, "BLOCK_COUNTS", 16)
+        for size in ("BATCH_CHUNKS", "BUCKET_ROWS", "BLOCK_SHARES"):
+            monkeypatch.setattr(source_audit, size, 8)
     rng = random.Random(4)  # made-up texts
     words = ["Haus", "haus,", "house", "(House)", "rock-n-rock", "été", "ÉTÉ", "x1y", "42", "l'eau", "日本", "a b", "!"]
     rows = [(i, " \n".join(rng.choices(words[i % 3 :], k=rng.randint(0, 9))), rng.choice(["de", "en", None]),

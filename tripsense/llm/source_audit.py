@@ -7,107 +7,186 @@ into terms once, and its terms are joined back to the counts, which by then are
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripsense.llm.packed import group_starts
+from tripsense.llm.tokens import SPACED, Words, slices, words_of
 from tripsense.session import new_work_dir
 
 #: Runs of letters and of characters beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-#: Chunks of different groups that a task counts before it sends them on.
-HELD_CHUNKS = 1 << 18
-#: Counts of terms that one task compares between all sources of a language.
-BLOCK_COUNTS = 1 << 19
+#: Chunks that a task counts before it sends them on.
+BATCH_CHUNKS = 1 << 21
+#: Rows of counted chunks that one task merges, and the most of them for a single term.
+BUCKET_ROWS = 1 << 17
+#: Shares that one task compares at once between all sources of a language.
+BLOCK_SHARES = 1 << 19
 #: Shares are whole numbers of this part, so that sums do not depend on their order.
 SCALE = 1_000_000_000
 
-_COUNTED = pa.schema([("lang", pa.string()), ("source", pa.string()), ("chunk", pa.string()), ("n", pa.int64()),
-                      ("holders", pa.list_(pa.int64()))])
+#: Occurrences ``ns`` in the texts of each of ``sources``, and some of the documents, up to as many as matter.
+_USES = "sources array<long>, ns array<long>, holders array<long>"
+
+
+def _strings(words: Words, at: np.ndarray) -> pa.Array:
+    """The text of the words at some positions."""
+    starts, sizes = words.starts[at], (words.ends - words.starts)[at]
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    data = words.buffer[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)]
+    return pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
+
+
+def _lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), pa.array(values))
+
+
+def _first_of_runs(values: np.ndarray, starts: np.ndarray, most: int) -> pa.Array:
+    """The first ``most`` values of each run."""
+    sizes = np.diff(starts, append=len(values))
+    values = values[np.arange(len(values)) - np.repeat(starts, sizes) < most]
+    return _lists(values, np.cumsum(np.minimum(sizes, most)) - np.minimum(sizes, most))
+
+
+def _changes(*ordered: np.ndarray) -> np.ndarray:
+    """Positions where any of several columns, sorted together, takes a new value."""
+    new = np.ones(len(ordered[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in ordered], axis=0)
+    return np.flatnonzero(new)
+
+
+def _summed(rows: np.ndarray, sources: np.ndarray, docs: np.ndarray, counts: np.ndarray, min_docs: int) -> list[pa.Array]:
+    """Uses per row number, from entries sorted by row, source and document."""
+    by_source, by_row = _changes(rows, sources), group_starts(rows)
+    starts = np.searchsorted(by_source, by_row)
+    return [_lists(sources[by_source], starts), _lists(np.add.reduceat(counts, by_source), starts),
+            _first_of_runs(docs, by_row, min_docs)]
 
 
 def _count_chunks(min_docs: int):
-    """Occurrences of each chunk per language and source, and its documents while they are under ``min_docs``."""
-
-    def rows(held: dict) -> pa.RecordBatch:
-        langs, sources, chunks, counts, holders = [], [], [], [], []
-        for (lang, source), found in held.items():
-            langs += [lang] * len(found)
-            sources += [source] * len(found)
-            chunks += found
-            counts += [n for n, _ in found.values()]
-            holders += [docs if len(docs) < min_docs else None for _, docs in found.values()]
+    """Uses of each chunk per language, from ``doc_id``, ``lang``, ``source`` (a number) and ``text``."""
+
+    def rows(held: list) -> pa.RecordBatch:
+        docs, langs, sources, sizes, hashes, names, texts = zip(*held, strict=True)
+        docs, sources, sizes, hashes = (np.concatenate(c) for c in (docs, sources, sizes, hashes))
+        langs = pa.concat_arrays(langs).dictionary_encode()
+        lang = langs.indices.to_numpy()
+        owner = np.repeat(np.arange(len(docs)), sizes)
+        order = np.lexsort((owner, sources[owner], lang[owner], hashes))
+        hashes, owner = hashes[order], owner[order]
+        once = _changes(hashes, owner)
+        counts = np.diff(once, append=len(hashes))
+        hashes, owner = hashes[once], owner[once]
+        starts = _changes(hashes, lang[owner])
+        row = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(hashes)))
+        names, first = np.unique(np.concatenate(names), return_index=True)
+        chunk = pa.concat_arrays(texts).take(pa.array(first[np.searchsorted(names, hashes[starts])]))
         return pa.RecordBatch.from_arrays(
-            [pa.array(langs, pa.string()), pa.array(sources, pa.string()), pa.array(chunks, pa.binary()).cast(pa.string()),
-             pa.array(counts, pa.int64()), pa.array(holders, pa.list_(pa.int64()))], schema=_COUNTED)
+            [langs.dictionary.take(pa.array(lang[owner[starts]])), chunk,
+             *_summed(row, sources[owner], docs[owner], counts, min_docs)], ["lang", "chunk", "sources", "ns", "holders"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = {}, 0
+        held, size = [], 0
         for batch in batches:
-            texts = batch.column(3).cast(pa.binary())
-            for doc, lang, source, text in zip(*(batch.column(i) for i in range(3)), texts, strict=True):
-                found = held.setdefault((lang.as_py(), source.as_py()), {})
-                size -= len(found)
-                doc = doc.as_py()
-                for chunk, n in Counter(text.as_py().split()).items():
-                    before = found.get(chunk)
-                    if before is None:
-                        found[chunk] = (n, (doc,))
-                    elif len(before[1]) < min_docs and doc not in before[1]:
-                        found[chunk] = (before[0] + n, (*before[1], doc))
-                    else:
-                        found[chunk] = (before[0] + n, before[1])
-                size += len(found)
-                if size >= HELD_CHUNKS:
+            for at, part in slices(batch.column(3)):
+                words = words_of(part, SPACED)
+                names, first = np.unique(words.hashes, return_index=True)
+                doc, lang, source = (batch.column(i).slice(at, len(part)) for i in range(3))
+                held.append((doc.to_numpy(), lang, source.to_numpy(), words.counts(), words.hashes, names,
+                             _strings(words, first)))
+                size += len(words.hashes)
+                if size >= BATCH_CHUNKS:
                     yield rows(held)
-                    held, size = {}, 0
+                    held, size = [], 0
         if size:
             yield rows(held)
 
     return run
 
 
-def _share(n: Column, total: Column, kept: Column) -> Column:
-    """Share of a term in a group that holds it ``n`` times, with one added to every count; never 0."""
-    above = F.lit(SCALE).cast("decimal(10,0)") * (n + 1).cast("decimal(19,0)")
-    return F.lit(1) + F.call_function("div", above, F.nullif((total + kept).cast("decimal(19,0)"), F.lit(0)))
+def _merge(min_docs: int):
+    """One row per language and term, with the uses of all rows that hold it."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        lang, term = (table[c].combine_chunks().dictionary_encode() for c in ("lang", "term"))
+        key = lang.indices.to_numpy().astype(np.int64) * len(term.dictionary) + term.indices.to_numpy()
+        sources, ns, holders = (table[c].combine_chunks() for c in ("sources", "ns", "holders"))
+        keys, row = np.unique(key, return_inverse=True)
+        at, source = row[pc.list_parent_indices(sources).to_numpy()], sources.flatten().to_numpy()
+        order = np.lexsort((source, at))
+        at, source, n = at[order], source[order], ns.flatten().to_numpy()[order]
+        by_source = _changes(at, source)
+        whose, doc = row[pc.list_parent_indices(holders).to_numpy()], holders.flatten().to_numpy()
+        order = np.lexsort((doc, whose))
+        whose, doc = whose[order], doc[order]
+        once = _changes(whose, doc)
+        starts = np.searchsorted(at[by_source], np.arange(len(keys)))
+        return pa.table({
+            "lang": lang.dictionary.take(pa.array(keys // len(term.dictionary))),
+            "term": term.dictionary.take(pa.array(keys % len(term.dictionary))),
+            "sources": _lists(source[by_source], starts), "ns": _lists(np.add.reduceat(n, by_source), starts),
+            "holders": _first_of_runs(doc[once], group_starts(whose[once]), min_docs)})
 
-
-def _gap(p: Column, q: Column) -> Column:
-    return F.call_function("div", (p - q) * (p - q), q)
+    return run
 
 
-def _compare(key: tuple, counts: pa.Table, groups: pa.Table) -> pa.Table:
-    """Summed gaps between every two sources of a language over the terms of one block.
+def _share(n: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """``1 + SCALE * (n + 1) // total``, by long division, as the product can exceed 64 bits."""
+    share, rest = np.divmod(n + 1, total)
+    for _ in range(3):
+        more, rest = np.divmod(rest * 1000, total)
+        share = share * 1000 + more
+    return share + 1
+
+
+def _gap(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    return (p - q) ** 2 // q
+
+
+def _compare(top: int):
+    """Gaps between the sources of a language over one block of terms, and each source's ``top`` terms there."""
+
+    def run(key: tuple, terms: pa.Table, groups: pa.Table) -> pa.Table:
+        names = np.array(groups["source"].to_pylist(), object)
+        codes = groups["code"].to_numpy()
+        order = np.argsort(codes)
+        names, codes, total = names[order], codes[order], groups["total"].to_numpy()[order]
+        sums, found = np.zeros((len(names), len(names)), np.int64), []
+        if terms.num_rows:
+            terms = terms.take(pc.sort_indices(terms, [("term", "ascending")])).combine_chunks()
+            texts, sources, ns = (terms[c].combine_chunks() for c in ("term", "sources", "ns"))
+            at, column, n = (pc.list_parent_indices(sources).to_numpy(), np.searchsorted(codes, sources.flatten().to_numpy()),
+                             ns.flatten().to_numpy())
+            share, absent = _share(n, total[column]), _share(np.zeros_like(total), total)
+            whole = _share(np.add.reduceat(n, group_starts(at)), groups["total_lang"].to_numpy()[:1])[at]
+            step = max(1, BLOCK_SHARES // len(names))
+            for low in range(0, len(texts), step):
+                rows = slice(*np.searchsorted(at, [low, low + step]))
+                p = np.tile(absent, (min(step, len(texts) - low), 1))
+                p[at[rows] - low, column[rows]] = share[rows]
+                for i in range(len(names)):
+                    sums[i] += _gap(p[:, i : i + 1], p).sum(0)
+            more = np.flatnonzero(share > whole)
+            gap = _gap(share[more], whole[more])
+            best = np.lexsort((at[more], -gap, column[more]))
+            starts = group_starts(column[more][best])
+            rank = np.arange(len(best)) - np.repeat(starts, np.diff(starts, append=len(best)))
+            best = best[rank < top]
+            found = [(names[column[more][best]], "term", texts.take(pa.array(at[more][best])), gap[best])]
+        a, b = np.nonzero(~np.eye(len(names), dtype=bool))
+        found.append((names[a], "pair", pa.array(names[b], pa.string()), sums[a, b]))
+        return pa.concat_tables(pa.table({
+            "lang": pa.array([key[0].as_py()] * len(value), pa.string()), "source": pa.array(source, pa.string()),
+            "part": pa.array([part] * len(value), pa.string()), "item": item, "value": value,
+        }) for source, part, item, value in found)
 
-    ``counts`` holds the shares of terms that occur in a source, ``groups`` each source's share for all others.
-    """
-    names = groups["source"].to_pylist()
-    place = {name: i for i, name in enumerate(names)}
-    sums = np.zeros((len(names), len(names)), np.int64)
-    if counts.num_rows:
-        absent = groups["absent"].to_numpy()
-        source = counts["source"].combine_chunks().dictionary_encode()
-        column = np.array([place[s] for s in source.dictionary.to_pylist()])[source.indices.to_numpy()]
-        term = counts["term"].combine_chunks().dictionary_encode().indices.to_numpy()
-        order = np.argsort(term, kind="stable")
-        term, column, share = term[order], column[order], counts["share"].to_numpy()[order]
-        step = max(1, BLOCK_COUNTS // len(names))
-        for low in range(0, int(term[-1]) + 1, step):
-            rows = slice(*np.searchsorted(term, [low, low + step]))
-            p = np.tile(absent, (min(step, int(term[-1]) + 1 - low), 1))
-            p[term[rows] - low, column[rows]] = share[rows]
-            for i in range(len(names)):
-                gap = p[:, i : i + 1] - p
-                sums[i] += (gap * gap // p).sum(0)
-    a, b = np.nonzero(~np.eye(len(names), dtype=bool))
-    names = np.array(names, object)
-    return pa.table({"lang": pa.array([key[0].as_py()] * len(a), pa.string()), "source": pa.array(names[a], pa.string()),
-                     "item": pa.array(names[b], pa.string()), "value": sums[a, b]})
+    return run
 
 
 def source_divergence(docs: DataFrame, min_docs: int = 3, top: int = 200) -> DataFrame:
@@ -126,57 +205,47 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top: int = 200) -> Dat
     ``doc_id`` are one document, as are all rows without one. Sources without a kept term are compared like
     any other. An empty table gives no rows.
     """
-    work = new_work_dir(docs.sparkSession, "source-audit")
+    spark, work = docs.sparkSession, new_work_dir(docs.sparkSession, "source-audit")
+    code = F.xxhash64("source")
     read = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("doc_id"),
         *(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    schema = "lang string, source string, chunk string, n long, holders array<long>"
-    read.mapInArrow(_count_chunks(min_docs), schema).write.parquet(f"{work}/chunks")
-    chunks = docs.sparkSession.read.parquet(f"{work}/chunks")
+    read.select("doc_id", "lang", code.alias("source"), "text").mapInArrow(
+        _count_chunks(min_docs), f"lang string, chunk string, {_USES}").write.parquet(f"{work}/chunks")
+    chunks = spark.read.parquet(f"{work}/chunks")
 
     lowered = F.translate("chunk", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     terms = chunks.select("chunk").distinct().select(
         "chunk", F.explode(F.regexp_extract_all(lowered, F.lit(TERM), F.lit(0))).alias("term"))
-    chunks.join(terms, "chunk").select("lang", "source", "term", "n", "holders").write.parquet(f"{work}/terms")
-    uses = docs.sparkSession.read.parquet(f"{work}/terms")
-
-    # Terms that some task met in enough documents need no further look; the others have few holders per task.
-    often = uses.where("holders IS NULL").select("lang", "term").distinct()
-    seldom = (
-        uses.select("lang", "term", F.explode("holders").alias("holder")).distinct()
-        .groupBy("lang", "term").count().where(F.col("count") >= min_docs).select("lang", "term")
-    )
-    kept = often.union(seldom).distinct()
-    uses.groupBy("lang", "source", "term").agg(F.sum("n").alias("n")).join(kept, ["lang", "term"]).write.parquet(
-        f"{work}/counts")
-    counts = docs.sparkSession.read.parquet(f"{work}/counts")
-
-    in_lang = counts.groupBy("lang", "term").agg(F.sum("n").alias("n_lang"))
-    langs = in_lang.groupBy("lang").agg(F.sum("n_lang").alias("total_lang"), F.count("*").alias("kept"))
-    groups = (
-        read.select("lang", "source").distinct()
-        .join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
-        .join(langs, "lang", "left").fillna(0, ["total", "total_lang", "kept"])
-    )
-    shares = counts.join(groups, ["lang", "source"]).withColumn("share", _share(F.col("n"), F.col("total"), F.col("kept")))
-
-    blocks = 1 + counts.count() // BLOCK_COUNTS
-    block = F.pmod(F.xxhash64("term"), F.lit(blocks)).cast("int")
-    absent = F.coalesce(_share(F.lit(0), F.col("total"), F.col("kept")), F.lit(1)).alias("absent")
-    everywhere = groups.select("lang", "source", absent, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    pairs = (
-        shares.select("lang", block.alias("block"), "source", "term", "share").groupBy("lang", "block")
-        .cogroup(everywhere.select("lang", F.col("block").cast("int"), "source", "absent").groupBy("lang", "block"))
-        .applyInArrow(_compare, "lang string, source string, item string, value long")
-        .groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    rows = chunks.count()
+    bucket = F.pmod(F.xxhash64("lang", "term"), F.lit(1 + rows // BUCKET_ROWS))
+    uses, merged = chunks.join(terms, "chunk").drop("chunk"), f"lang string, term string, {_USES}"
+    # A frequent term is in every batch of the input, so with very many batches they are merged in two steps.
+    batches = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + batches // (BATCH_CHUNKS * BUCKET_ROWS)
+    if parts > 1:
+        uses = uses.groupBy(bucket, F.pmod(F.xxhash64("sources", "ns", "holders"), F.lit(parts))).applyInArrow(
+            _merge(min_docs), merged)
+    uses.groupBy(bucket).applyInArrow(_merge(min_docs), merged).where(F.size("holders") >= min_docs).drop("holders") \
+        .write.parquet(f"{work}/terms")
+    kept = spark.read.parquet(f"{work}/terms")
+
+    totals = kept.select("lang", F.explode(F.arrays_zip("sources", "ns")).alias("use")).groupBy(
+        "lang", F.col("use.sources").alias("code")).agg(F.sum("use.ns").alias("total"))
+    langs = totals.groupBy("lang").agg(F.sum("total").alias("total_lang")).join(
+        kept.groupBy("lang").agg(F.count("*").alias("kept")), "lang")
+    groups = read.select("lang", "source", code.alias("code")).distinct().join(totals, ["lang", "code"], "left").join(
+        langs, "lang", "left").fillna(0, ["total", "total_lang", "kept"])
+    blocks = 1 + kept.count() // BUCKET_ROWS
+    # Every block of terms is compared with the totals of all sources, of which the result has all pairs anyway.
+    everywhere = groups.select("lang", "source", "code", (F.col("total") + F.col("kept")).alias("total"),
+                               (F.col("total_lang") + F.col("kept")).alias("total_lang"),
+                               F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
+    found = (
+        kept.withColumn("block", F.pmod(F.xxhash64("term"), F.lit(blocks))).groupBy("lang", "block")
+        .cogroup(everywhere.groupBy("lang", "block"))
+        .applyInArrow(_compare(top), "lang string, source string, part string, item string, value long")
+        .groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
     )
-    q = _share(F.col("n_lang"), F.col("total_lang"), F.col("kept"))
-    prominent = shares.join(in_lang, ["lang", "term"]).withColumn("q", q).where("share > q").select(
-        "lang", "source", F.col("term").alias("item"), _gap(F.col("share"), F.col("q")).alias("value"))
-    by_value = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    ranked = [
-        part.withColumn("rank", F.row_number().over(by_value)).select("lang", "source", F.lit(name).alias("part"), "item",
-                                                                      "value", "rank")
-        for name, part in (("pair", pairs), ("term", prominent))
-    ]
-    return ranked[0].unionByName(ranked[1].where(F.col("rank") <= top))
+    by_value = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
+    return found.withColumn("rank", F.row_number().over(by_value)).where((F.col("part") == "pair") | (F.col("rank") <= top))

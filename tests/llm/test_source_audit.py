@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tripsense.llm import source_audit
+from tripsense.llm import blocks, source_audit
 from tripsense.llm.source_audit import source_divergence
 
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
@@ -49,8 +49,9 @@ def brute_force(rows, min_docs, top):
 @pytest.mark.parametrize("small", [False, True])
 def test_matches_direct_calculation(spark, monkeypatch, small):
     if small:  # many hand-overs between tasks, many blocks
-        for size in ("BATCH_CHUNKS", "BUCKET_ROWS", "BLOCK_SHARES"):
-            monkeypatch.setattr(source_audit, size, 8)
+        for size in ("BATCH_CHUNKS", "BUCKET_BYTES", "BLOCK_TERMS", "BLOCK_SHARES"):
+            monkeypatch.setattr(source_audit, size, 300 if size == "BUCKET_BYTES" else 8)
+        monkeypatch.setattr(blocks, "DIRECT", 4)
     rng = random.Random(4)  # made-up texts
     words = ["Haus", "haus,", "house", "(House)", "rock-n-rock", "été", "ÉTÉ", "x1y", "42", "l'eau", "日本", "a b", "!"]
     rows = [(i, " \n".join(rng.choices(words[i % 3 :], k=rng.randint(0, 9))), rng.choice(["de", "en", None]),

@@ -15,30 +15,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripsense.llm.blocks import SCHEMA, by_bucket, deal, gather, width
 from tripsense.llm.packed import group_starts
-from tripsense.llm.tokens import SPACED, Words, slices, words_of
+from tripsense.llm.tokens import SPACED, WordRule, Words, slices, words_of
 from tripsense.session import new_work_dir
 
 #: Runs of letters and of characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+TERMS = WordRule.of(bytes(b for b in range(128) if not chr(b).isalpha()), fold_case=True)
 #: Chunks that a task counts before it sends them on.
 BATCH_CHUNKS = 1 << 21
-#: Rows of counted chunks that one task merges, and the most of them for a single term.
-BUCKET_ROWS = 1 << 17
-#: Shares that one task compares at once between all sources of a language.
-BLOCK_SHARES = 1 << 19
+#: Bytes of text whose chunks one task merges.
+BUCKET_BYTES = 1 << 24
+#: Terms that one task compares, and shares that it holds at once for that.
+BLOCK_TERMS, BLOCK_SHARES = 1 << 17, 1 << 19
 #: Shares are whole numbers of this part, so that sums do not depend on their order.
 SCALE = 1_000_000_000
 
-#: Occurrences ``ns`` in the texts of each of ``sources``, and some of the documents, up to as many as matter.
-_USES = "sources array<long>, ns array<long>, holders array<long>"
 
-
-def _strings(words: Words, at: np.ndarray) -> pa.Array:
-    """The text of the words at some positions."""
+def _strings(words: Words, at: np.ndarray, rule: WordRule) -> pa.Array:
+    """The text of the words at some positions, as it is compared."""
     starts, sizes = words.starts[at], (words.ends - words.starts)[at]
     offsets = np.concatenate([[0], np.cumsum(sizes)])
-    data = words.buffer[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)]
+    data = rule.compared_as[words.buffer][np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)]
     return pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
 
 
@@ -68,10 +66,10 @@ def _summed(rows: np.ndarray, sources: np.ndarray, docs: np.ndarray, counts: np.
             _first_of_runs(docs, by_row, min_docs)]
 
 
-def _count_chunks(min_docs: int):
+def _count_chunks(min_docs: int, buckets: int):
     """Uses of each chunk per language, from ``doc_id``, ``lang``, ``source`` (a number) and ``text``."""
 
-    def rows(held: list) -> pa.RecordBatch:
+    def counted(held: list) -> Iterator[pa.RecordBatch]:
         docs, langs, sources, sizes, hashes, names, texts = zip(*held, strict=True)
         docs, sources, sizes, hashes = (np.concatenate(c) for c in (docs, sources, sizes, hashes))
         langs = pa.concat_arrays(langs).dictionary_encode()
@@ -86,9 +84,10 @@ def _count_chunks(min_docs: int):
         row = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(hashes)))
         names, first = np.unique(np.concatenate(names), return_index=True)
         chunk = pa.concat_arrays(texts).take(pa.array(first[np.searchsorted(names, hashes[starts])]))
-        return pa.RecordBatch.from_arrays(
-            [langs.dictionary.take(pa.array(lang[owner[starts]])), chunk,
-             *_summed(row, sources[owner], docs[owner], counts, min_docs)], ["lang", "chunk", "sources", "ns", "holders"])
+        uses = _summed(row, sources[owner], docs[owner], counts, min_docs)
+        table = pa.table([langs.dictionary.take(pa.array(lang[owner[starts]])), chunk, *uses],
+                         ["lang", "chunk", "sources", "ns", "holders"])
+        return deal(table, "chunk", buckets, width(buckets)).to_batches()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -98,40 +97,62 @@ def _count_chunks(min_docs: int):
                 names, first = np.unique(words.hashes, return_index=True)
                 doc, lang, source = (batch.column(i).slice(at, len(part)) for i in range(3))
                 held.append((doc.to_numpy(), lang, source.to_numpy(), words.counts(), words.hashes, names,
-                             _strings(words, first)))
+                             _strings(words, first, SPACED)))
                 size += len(words.hashes)
                 if size >= BATCH_CHUNKS:
-                    yield rows(held)
+                    yield from counted(held)
                     held, size = [], 0
         if size:
-            yield rows(held)
+            yield from counted(held)
 
     return run
 
 
-def _merge(min_docs: int):
+def _merged(table: pa.Table, min_docs: int) -> pa.Table:
     """One row per language and term, with the uses of all rows that hold it."""
+    lang, term, sources, ns, holders = (table[c].combine_chunks() for c in ("lang", "term", "sources", "ns", "holders"))
+    lang, term = lang.dictionary_encode(), term.dictionary_encode()
+    keys, row = np.unique(lang.indices.to_numpy().astype(np.int64) * len(term.dictionary) + term.indices.to_numpy(),
+                          return_inverse=True)
+    at, source = row[pc.list_parent_indices(sources).to_numpy()], sources.flatten().to_numpy()
+    order = np.lexsort((source, at))
+    at, source, n = at[order], source[order], ns.flatten().to_numpy()[order]
+    by_source = _changes(at, source)
+    whose, doc = row[pc.list_parent_indices(holders).to_numpy()], holders.flatten().to_numpy()
+    order = np.lexsort((doc, whose))
+    whose, doc = whose[order], doc[order]
+    once = _changes(whose, doc)
+    starts = group_starts(at[by_source])
+    return pa.table({
+        "lang": lang.dictionary.take(pa.array(keys // len(term.dictionary))),
+        "term": term.dictionary.take(pa.array(keys % len(term.dictionary))),
+        "sources": _lists(source[by_source], starts), "ns": _lists(np.add.reduceat(n, by_source), starts),
+        "holders": _first_of_runs(doc[once], group_starts(whose[once]), min_docs)})
+
+
+def _chunks_to_terms(min_docs: int, buckets: int):
+    """Take each distinct chunk apart once and join its terms to the uses of the chunk."""
+
+    def run(blocks: pa.Table) -> pa.Table:
+        table = gather(blocks)
+        chunk = table["chunk"].combine_chunks().dictionary_encode()
+        words, place = words_of(chunk.dictionary, TERMS), chunk.indices.to_numpy()
+        sizes = words.counts()[place]
+        row = np.repeat(np.arange(len(place)), sizes)
+        if not len(row):
+            return pa.table({"bucket": pa.array([], pa.int64()), "data": pa.array([], pa.binary())})
+        at = words.first[place[row]] + np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        terms = _strings(words, np.arange(len(words.hashes)), TERMS).take(pa.array(at))
+        uses = table.drop_columns("chunk").take(pa.array(row)).append_column("term", terms)
+        return deal(_merged(uses, min_docs), "term", buckets, width(buckets))
+
+    return run
+
 
-    def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        lang, term = (table[c].combine_chunks().dictionary_encode() for c in ("lang", "term"))
-        key = lang.indices.to_numpy().astype(np.int64) * len(term.dictionary) + term.indices.to_numpy()
-        sources, ns, holders = (table[c].combine_chunks() for c in ("sources", "ns", "holders"))
-        keys, row = np.unique(key, return_inverse=True)
-        at, source = row[pc.list_parent_indices(sources).to_numpy()], sources.flatten().to_numpy()
-        order = np.lexsort((source, at))
-        at, source, n = at[order], source[order], ns.flatten().to_numpy()[order]
-        by_source = _changes(at, source)
-        whose, doc = row[pc.list_parent_indices(holders).to_numpy()], holders.flatten().to_numpy()
-        order = np.lexsort((doc, whose))
-        whose, doc = whose[order], doc[order]
-        once = _changes(whose, doc)
-        starts = np.searchsorted(at[by_source], np.arange(len(keys)))
-        return pa.table({
-            "lang": lang.dictionary.take(pa.array(keys // len(term.dictionary))),
-            "term": term.dictionary.take(pa.array(keys % len(term.dictionary))),
-            "sources": _lists(source[by_source], starts), "ns": _lists(np.add.reduceat(n, by_source), starts),
-            "holders": _first_of_runs(doc[once], group_starts(whose[once]), min_docs)})
+def _kept_terms(min_docs: int):
+    def run(blocks: pa.Table) -> pa.Table:
+        table = _merged(gather(blocks), min_docs)
+        return table.filter(pc.greater_equal(pc.list_value_length(table["holders"]), min_docs)).drop_columns("holders")
 
     return run
 
@@ -210,24 +231,11 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top: int = 200) -> Dat
     read = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("doc_id"),
         *(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    read.select("doc_id", "lang", code.alias("source"), "text").mapInArrow(
-        _count_chunks(min_docs), f"lang string, chunk string, {_USES}").write.parquet(f"{work}/chunks")
-    chunks = spark.read.parquet(f"{work}/chunks")
-
-    lowered = F.translate("chunk", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    terms = chunks.select("chunk").distinct().select(
-        "chunk", F.explode(F.regexp_extract_all(lowered, F.lit(TERM), F.lit(0))).alias("term"))
-    rows = chunks.count()
-    bucket = F.pmod(F.xxhash64("lang", "term"), F.lit(1 + rows // BUCKET_ROWS))
-    uses, merged = chunks.join(terms, "chunk").drop("chunk"), f"lang string, term string, {_USES}"
-    # A frequent term is in every batch of the input, so with very many batches they are merged in two steps.
-    batches = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + batches // (BATCH_CHUNKS * BUCKET_ROWS)
-    if parts > 1:
-        uses = uses.groupBy(bucket, F.pmod(F.xxhash64("sources", "ns", "holders"), F.lit(parts))).applyInArrow(
-            _merge(min_docs), merged)
-    uses.groupBy(bucket).applyInArrow(_merge(min_docs), merged).where(F.size("holders") >= min_docs).drop("holders") \
-        .write.parquet(f"{work}/terms")
+    buckets = 1 + (read.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
+    chunks = read.select("doc_id", "lang", code.alias("source"), "text").mapInArrow(_count_chunks(min_docs, buckets), SCHEMA)
+    terms = by_bucket(chunks, "chunk", buckets).applyInArrow(_chunks_to_terms(min_docs, buckets), SCHEMA)
+    by_bucket(terms, "term", buckets).applyInArrow(
+        _kept_terms(min_docs), "lang string, term string, sources array<long>, ns array<long>").write.parquet(f"{work}/terms")
     kept = spark.read.parquet(f"{work}/terms")
 
     totals = kept.select("lang", F.explode(F.arrays_zip("sources", "ns")).alias("use")).groupBy(
@@ -236,7 +244,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top: int = 200) -> Dat
         kept.groupBy("lang").agg(F.count("*").alias("kept")), "lang")
     groups = read.select("lang", "source", code.alias("code")).distinct().join(totals, ["lang", "code"], "left").join(
         langs, "lang", "left").fillna(0, ["total", "total_lang", "kept"])
-    blocks = 1 + kept.count() // BUCKET_ROWS
+    blocks = 1 + kept.count() // BLOCK_TERMS
     # Every block of terms is compared with the totals of all sources, of which the result has all pairs anyway.
     everywhere = groups.select("lang", "source", "code", (F.col("total") + F.col("kept")).alias("total"),
                                (F.col("total_lang") + F.col("kept")).alias("total_lang"),

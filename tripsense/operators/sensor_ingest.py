@@ -184,14 +184,14 @@ def daily_outcomes(decoded: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Messages per publish day and outcome: ``stored``, or the reject reason.
 
     Valid messages are counted per key and day, and all but the first of a key not stored yet are
-    duplicates; no message is looked up again.
+    duplicates; no message is looked up again. Keys are told from their absence by an aggregate: a filter
+    on the grouping key would move below the aggregation and repeat the decoding there.
     """
-    counted = decoded.groupBy(
-        F.to_date("published_at").alias("publish_date"), "reason",
-        F.when(F.col("reason").isNull(), F.col("sensor_id")).alias("key"),
-    ).agg(F.count(F.lit(1)).alias("n"))
+    key = F.when(F.col("reason").isNull(), F.col("sensor_id"))
+    counted = decoded.groupBy(F.to_date("published_at").alias("publish_date"), "reason", key.alias("key")).agg(
+        F.count(F.lit(1)).alias("n"), F.count(key).alias("n_valid"))
     winners = (
-        counted.where(F.col("key").isNotNull()).groupBy(F.col("key").alias("sensor_id"))
+        counted.where("n_valid > 0").groupBy(F.col("key").alias("sensor_id"))
         .agg(F.min("publish_date").alias("publish_date"))
         .join(stored_keys.select("sensor_id"), "sensor_id", "left_anti")
     )
@@ -222,3 +222,34 @@ def outcome_counts(outcomes: DataFrame) -> DataFrame:
 def accepted_readings(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """Readings the ingestion stores from ``messages`` given the ``stored`` table."""
     return first_write_wins(decode_messages(messages), stored)
+
+
+def discarded_updates(decoded: DataFrame, stored: DataFrame, spread: int = 32) -> DataFrame:
+    """Per key, the valid messages that came after the stored reading, and how they differ from it.
+
+    ``decoded`` comes from :func:`decode_messages` and is read twice, so it should be a written table. Each
+    key's stored row is copied to ``spread`` places, among which its messages are dealt: a device that sends
+    a large part of all messages does not fill one task.
+    """
+    values = [c for c in READING_COLUMNS if c != "sensor_id"]
+    valid = decoded.where(F.col("reason").isNull())
+    keys = valid.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*ARRIVAL, *values)).alias("first"))
+    held = stored.select("sensor_id", F.struct(*values).alias("held"))
+    kept = (
+        keys.join(held, "sensor_id", "left")
+        .where((F.col("n") > 1) | F.col("held").isNotNull())
+        .select(
+            "sensor_id", F.coalesce("held", F.struct(*[F.col(f"first.{c}") for c in values])).alias("kept"),
+            F.when(F.col("held").isNull(), F.struct("first.topic_partition", "first.msg_offset")).alias("winner"),
+            F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("place"))
+    )
+    dealt = valid.withColumn("place", F.pmod(F.xxhash64("topic_partition", "msg_offset"), F.lit(spread)).cast("int"))
+    later = dealt.join(kept, ["sensor_id", "place"]).where(
+        ~F.struct("topic_partition", "msg_offset").eqNullSafe(F.col("winner")))
+    return later.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("n_discarded"),
+        F.count_if(~F.struct(*values).eqNullSafe(F.col("kept"))).alias("n_different"),
+        F.count_if(F.col("observed_at") > F.col("kept.observed_at")).alias("n_newer"),
+        F.max("kept.observed_at").alias("stored_at"),
+        F.max("observed_at").alias("latest_at"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripsense.operators import sensor_analytics as sa
 from tripsense.operators import sensor_ingest as si
+from tripsense.operators.series import daily_series
 from tripsense.session import new_work_dir
 from tripsense.sources.inputs import sensor_messages, sensor_readings
 from tripsense.sources.tables import read_batches, write_batch
@@ -151,6 +152,19 @@ def sensor_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- DuckDB statements of the same results, over views named after the inputs ---
 
+def sensor_discarded_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What keeping only the first reading per key loses: later valid readings, per sensor."""
+    decoded = new_work_dir(spark, "decoded-messages")
+    columns = ("reason", *si.ARRIVAL, *si.READING_COLUMNS)
+    _decoded(spark, data_dir).select(*columns).write.parquet(decoded)
+    return si.discarded_updates(spark.read.parquet(decoded), sensor_readings(spark, data_dir))
+
+
+def sensor_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean temperature per location without gaps."""
+    return daily_series(sensor_readings(spark, data_dir))
+
+
 SENSOR_PARTITION_PROGRESS_SQL = """
 select topic_partition, count(*) n_messages, min(msg_offset) first_offset, max(msg_offset) last_offset,
   max(msg_offset) - min(msg_offset) + 1 - count(*) n_missing,
@@ -260,3 +274,19 @@ select t.start_text, t.origin, t.start_at,
   (select max(observed_at) from r where r.location = t.origin and r.observed_at <= t.start_at) observed_at
 from t where t.start_at is not null
 """
+
+# Every day of the calendar, with the nearest measured days looked up on both sides.
+SENSOR_DAILY_SERIES_SQL = """
+with measured as (
+  select location, cast(observed_at as date) d, count(*) n, avg(temperature) t from sensor_readings
+  where location is not null and observed_at is not null and temperature is not null group by all),
+calendar as (
+  select location, cast(unnest(generate_series(min(d), max(d), interval 1 day)) as date) d from measured group by location),
+sided as (
+  select c.location, c.d, max(m.d) filter (m.d <= c.d) before, min(m.d) filter (m.d >= c.d) after
+  from calendar c join measured m using (location) group by all)
+select s.location, s.d, case when s.d = before then a.n else 0 end,
+  case when s.d = before then a.t else a.t + (b.t - a.t) * ((s.d - before) / (after - before)) end
+from sided s join measured a on a.location = s.location and a.d = before
+join measured b on b.location = s.location and b.d = after
+"""

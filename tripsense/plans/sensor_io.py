@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,25 @@ def sensor_readings_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published_files(spark, out)
 
 
+def export_readings(readings: DataFrame, out_dir: str, slices: int) -> None:
+    """Write readings in ``slices`` parts by key, replacing the folder's contents."""
+    part = F.pmod(F.xxhash64("sensor_id"), F.lit(slices)).cast("int")
+    readings.withColumn("slice", part).hint("rebalance", F.col("slice")).write.mode("overwrite").partitionBy("slice").parquet(out_dir)
+
+
+def read_readings_slice(spark: SparkSession, out_dir: str, number: int) -> DataFrame:
+    """One part of an export; only its own files are read."""
+    whole = spark.read.schema(f"{READINGS_DDL}, slice int").parquet(out_dir)
+    return whole.where(F.col("slice") == number).drop("slice")
+
+
+def sensor_store_readback_files(spark: SparkSession, data_dir: str, slices: int = 16) -> DataFrame:
+    """Stored readings exported to columnar files and read back in ``slices`` disjoint parts."""
+    out = new_work_dir(spark, "readings-export")
+    export_readings(sensor_readings(spark, data_dir), out, slices)
+    return reduce(DataFrame.unionByName, (read_readings_slice(spark, out, i) for i in range(slices)))
+
+
 def ensure_store(spark: SparkSession, namespace: str, table: str, location: str | None = None) -> dict[str, bool]:
     """Create the readings namespace and keyed table when absent; never alter an existing one.
 

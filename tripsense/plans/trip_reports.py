@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripsense.operators import trip_analytics as ta
+from tripsense.operators.fleet import fleet_peak
+from tripsense.operators.forecast import demand_forecast
 from tripsense.plans.trip_summaries import TRIP_DAY_SQL, trip_time_sql
 from tripsense.sources.inputs import trip_log
 
@@ -96,6 +98,16 @@ def trip_distinct_origins_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 # --- DuckDB statements of the same results, over views named after the inputs ---
 
+def trip_fleet_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest number of trips under way per day, and when it was first reached."""
+    return fleet_peak(trip_log(spark, data_dir))
+
+
+def trip_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected trips per day for the four weeks after the last recorded day."""
+    return demand_forecast(trip_log(spark, data_dir))
+
+
 _START = trip_time_sql("start_text")
 _END = trip_time_sql("end_text")
 _MONTH = f"date_trunc('month', {TRIP_DAY_SQL})"
@@ -221,3 +233,13 @@ select * from (unpivot (
       repeated_rows
   from t) on columns(*) into name check_name value n_rows)
 """
+
+# A peak is reached when a trip starts or, with trips carried over, at midnight: all other trips are counted there.
+TRIP_FLEET_PEAK_SQL = f"""
+with used as (select * from (select {_START} s, {_END} e from trip_log) where e > s),
+days as (select cast(s as date) d, count(*) n from used group by all),
+moments as (select distinct s m from used union select cast(d as timestamp) from days),
+counted as (select m, count(u.s) n from moments left join used u on u.s <= m and u.e > m group by m),
+ranked as (select *, row_number() over (partition by cast(m as date) order by n desc, m) r from counted)
+select d, days.n, ranked.n, m from days join ranked on cast(m as date) = d and r = 1
+"""

@@ -5,6 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pytest
+
+from tripsense.llm import jaccard_join
 from tripsense.llm.components import component_roots
 from tripsense.llm.jaccard_join import similar_documents
 
@@ -34,7 +38,9 @@ def brute_force(rows):
     return sorted(((d, len(s), ids[g] if s else d) for (d, _), s, g in zip(rows, sets, group, strict=True)), key=repr)
 
 
-def test_matches_all_pairs(spark):
+@pytest.mark.parametrize("part", [1 << 20, 300])
+def test_matches_all_pairs(spark, monkeypatch, part):
+    monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", part)
     rng = random.Random(5)  # made-up texts: copies with more and more words changed
     vocabulary = [f"w{i}" for i in range(500)]
     rows, next_id = [], 0
@@ -55,6 +61,31 @@ def test_matches_all_pairs(spark):
     assert got == brute_force(rows)
 
 
+def test_large_group_of_near_copies(spark):
+    """2,000 copies with words changed, half of them of a text that is not quite similar enough to the other's."""
+    rng = random.Random(9)  # made-up texts
+    base = [f"w{i}" for i in range(80)]
+    other = base[:68] + [f"v{i}" for i in range(12)]
+    rows = []
+    for i in range(2000):
+        words = list(other if i % 2 else base)
+        words[rng.randrange(60)] = f"x{i}"
+        rows.append((i, " ".join(words)))
+    sets = [shingles(text) for _, text in rows]
+    place = {s: i for i, s in enumerate(set().union(*sets))}
+    holds = np.zeros((len(rows), len(place)), np.float32)
+    for i, members in enumerate(sets):
+        holds[i, [place[s] for s in members]] = 1
+    shared, sizes = (holds @ holds.T).astype(int), holds.sum(1).astype(int)
+    linked = 100 * shared >= 75 * (sizes[:, None] + sizes - shared)
+    first, before = np.arange(len(rows)), None
+    while before is None or (first != before).any():
+        before, first = first, np.where(linked, first, len(rows)).min(1)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert len(set(first.tolist())) == 2
+    assert {r.doc_id: r.component_id for r in similar_documents(docs).collect()} == dict(enumerate(first.tolist()))
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

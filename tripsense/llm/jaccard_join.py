@@ -7,20 +7,22 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a t
    another node go on; ordinary documents end here.
 3. Nodes that agree on a minimum hash are compared with the smallest node of that hash, which ties
    large groups of near copies together with one comparison per member.
-4. All remaining pairs come from tiles: nodes that share one of their rarest shingles, sorted by set
-   size so that only sizes within the threshold meet. A bitmap of each set bounds the overlap from
-   above by counting bits; pairs that could still reach the threshold are intersected exactly. A first
-   pass compares each node with the closest of its tiles, the second compares all pairs that are not
-   tied together by then.
+4. Groups that share one of their rarest shingles at sizes within the threshold form a cluster, and no
+   link leaves a cluster. The sets of a cluster meet in tiles, large clusters in tiles of neighbouring
+   size bands. There a bitmap of each set bounds every overlap from above by counting bits, sorted sets
+   that could still reach the threshold are intersected exactly, and linked groups are tied at once. A
+   tile hands on only the links that tied groups together, fewer than it has sets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripsense.llm import packed
@@ -37,8 +39,8 @@ EXTRA = 0.15
 MINIMA = 3
 #: Sets whose shingles are counted to order all shingles from rare to common.
 SAMPLE_SETS = 20_000
-#: 64-bit parts of a bitmap.
-BITMAP_WORDS = 8
+#: Shingles that one part of a tile holds.
+TILE_SHINGLES = 1 << 20
 
 
 def _least_overlap(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -179,78 +181,124 @@ def _sets(shingle: int):
 
 
 def _rare_heads(percent: int, common: dict[int, int], buckets: int):
-    """The rarest shingles of each set, as many as any linked set must share one of."""
+    """The rarest shingles of each set, as many as any linked set must share one of, once per size and root."""
     known = np.array(sorted(common), np.int64)
     times = np.array([common[k] for k in known.tolist()], np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, roots, sizes = (batch.column(i).to_numpy() for i in range(3))
-            lists = batch.column(3)
-            members, bounds = lists.flatten().to_numpy(), np.append(0, np.cumsum(sizes))
+            roots, sizes = (batch.column(i).to_numpy() for i in range(2))
+            members, bounds = batch.column(2).flatten().to_numpy(), np.append(0, np.cumsum(sizes))
             owner = np.repeat(np.arange(len(sizes)), sizes)
             rank = np.zeros(len(members), np.int64)
             if len(known):
                 at = np.minimum(np.searchsorted(known, members), len(known) - 1)
                 rank = np.where(known[at] == members, times[at], 0)
-            bits = (members.view(np.uint64) >> np.uint64(8)) % np.uint64(64 * BITMAP_WORDS)
-            maps = np.zeros((len(sizes), 64 * BITMAP_WORDS), bool)
-            maps[owner, bits] = True
-            maps = np.packbits(maps, axis=1)
             members = members[np.lexsort((members, rank, owner))]
             head, whose = _heads(members, bounds, sizes, sizes - _least_overlap(sizes, percent) + 1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(mixed(head.view(np.uint64)) % np.uint64(buckets)).cast(pa.int32()), pa.array(head),
-                 pa.array(nodes[whose]), pa.array(roots[whose]), pa.array(sizes[whose]),
-                 pa.array(list(map(bytes, maps)), pa.binary()).take(pa.array(whose))],
-                names=["tile", "shingle", "node", "root", "size", "bitmap"])
+            rows = np.stack([head, sizes[whose], roots[whose]])[:, np.lexsort((roots[whose], sizes[whose], head))]
+            new = np.ones(rows.shape[1], bool)
+            new[1:] = (rows[:, 1:] != rows[:, :-1]).any(0)
+            head, size, root = rows[:, new]
+            tile = mixed(head.view(np.uint64)) % np.uint64(buckets)
+            yield pa.RecordBatch.from_arrays([pa.array(tile).cast(pa.int32()), *map(pa.array, (head, size, root))],
+                                             names=["tile", "shingle", "size", "root"])
     return run
 
 
-def _closest(pairs: np.ndarray) -> np.ndarray:
-    """For each node, its pair with the largest bound (third row)."""
-    chosen = []
-    for end in (0, 1):
-        order = np.lexsort((-pairs[2], pairs[end]))
-        chosen.append(pairs[:, order[packed.group_starts(pairs[end][order])]])
-    return np.concatenate(chosen, 1)
+def _chained(percent: int):
+    """Chain the groups that share a shingle from size to size, as far as neighbouring sizes can link.
 
-
-def _tile_pairs(percent: int, closest: bool):
-    """Pairs of a tile that share a shingle and may still reach the threshold: all, or each node's closest."""
+    All sizes between those of two linked sets can link with both, so a chain never breaks between them.
+    """
 
     def run(table: pa.Table) -> pa.Table:
-        shingle, node, root, size = (table[c].to_numpy() for c in ("shingle", "node", "root", "size"))
+        shingle, size, root = (table[c].to_numpy() for c in ("shingle", "size", "root"))
         order = np.lexsort((size, shingle))
-        starts = packed.group_starts(shingle[order])
-        lengths = np.diff(starts, append=len(order))
-        roots = root[order]
-        mixed_groups = np.minimum.reduceat(roots, starts) != np.maximum.reduceat(roots, starts)
-        order = order[np.repeat(mixed_groups, lengths)]
-        shingle, node, root, size = (x[order] for x in (shingle, node, root, size))
-        maps = np.frombuffer(b"".join(table["bitmap"].take(pa.array(order)).to_pylist()), np.uint64)
-        maps = maps.reshape(-1, BITMAP_WORDS)
-        bits = np.bitwise_count(maps).sum(1).astype(np.int64)
-        found, i, step = [], np.arange(len(order)), 0
-        while len(i):
-            step += 1
-            i = i[i + step < len(order)]
-            j = i + step
-            near = (shingle[i] == shingle[j]) & (100 * size[i] >= percent * size[j])
-            i, j = i[near], j[near]
-            a, b = i[root[i] != root[j]], j[root[i] != root[j]]
-            needed = -(-percent * (size[a] + size[b]) // (100 + percent))
-            # A set's members that no bit of the other set stands for are certainly not shared.
-            common = np.bitwise_count(maps[a] & maps[b]).sum(1).astype(np.int64)
-            most = np.minimum(size[a] - (bits[a] - common), size[b] - (bits[b] - common))
-            fits = most >= needed
-            bound = (1000 * most // (size[a] + size[b]))[fits]
-            found.append(np.stack([node[a[fits]], node[b[fits]], bound]))
-            if step % 64 == 0:
-                found = [np.concatenate(found, 1)]
-                found = [_closest(found[0]) if closest else np.unique(found[0], axis=1)]
-        pairs = np.concatenate([np.zeros((3, 0), np.int64), *found], 1)
-        a, b = np.unique((_closest(pairs) if closest else pairs)[:2], axis=1)
+        shingle, size, root = shingle[order], size[order], root[order]
+        near = (shingle[1:] == shingle[:-1]) & (100 * size[:-1] >= percent * size[1:]) & (root[1:] != root[:-1])
+        a, b = np.unique(np.sort(np.stack([root[1:][near], root[:-1][near]]), axis=0), axis=1)
+        return pa.table({"a": a, "b": b})
+
+    return run
+
+
+def _size_banded(members: DataFrame, percent: int) -> DataFrame:
+    """Deal the members of each cluster into tiles, so that every two that can link share one.
+
+    A cluster of ordinary size is one tile. A larger one is cut into bands of sizes, of which only neighbours
+    can link, and each band into parts; every two parts that can link are a tile.
+    """
+    volume = members.groupBy("cluster").agg(F.sum("size").alias("volume"))
+    band = F.floor(F.ln("size") / F.lit(math.log(100.5 / percent)))
+    banded = members.join(volume, "cluster").withColumn("band", F.when(F.col("volume") > TILE_SHINGLES, band).otherwise(0))
+    by_band = Window.partitionBy("cluster").orderBy("band")
+    parts = banded.groupBy("cluster", "band").agg(F.ceil(F.sum("size") / TILE_SHINGLES).alias("parts"))
+    for name, near in (("below", F.lag), ("above", F.lead)):
+        next_to = F.abs(near("band").over(by_band) - F.col("band")) == 1
+        parts = parts.withColumn(name, F.when(next_to, near("parts").over(by_band)).otherwise(0))
+
+    def others(count: str, low: Column, low_part, high: Column, high_part) -> Column:
+        places = F.filter(F.sequence(F.lit(0).cast("long"), F.col(count)), lambda p: p < F.col(count))
+        return F.transform(places, lambda p: F.xxhash64("cluster", low, low_part(p), high, high_part(p)))
+
+    own, band = F.col("part"), F.col("band")
+    return banded.join(parts, ["cluster", "band"]).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts"))).select(
+        "node", "root", F.explode(F.concat(
+            others("parts", band, lambda p: F.least(own, p), band, lambda p: F.greatest(own, p)),
+            others("above", band, lambda p: own, band + 1, lambda p: p),
+            others("below", band - 1, lambda p: p, band, lambda p: own),
+        )).alias("tile"))
+
+
+def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    """One bit for the hash of each member, in maps of about eight bits a member."""
+    sizes = np.array([len(s) for s in sets])
+    words = 1 + int(sizes.mean()) // 8
+    maps = np.zeros((len(sets), 64 * words), bool)
+    maps[np.repeat(np.arange(len(sets)), sizes), mixed(np.concatenate(sets)) % np.uint64(64 * words)] = True
+    return np.packbits(maps, axis=1).view(np.uint64)
+
+
+def _new_links(nodes: np.ndarray, roots: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that tie groups of one tile together; sets come in order of size.
+
+    The bits that only one of two maps has stand for members that are not shared, which bounds the overlap from
+    above. Only pairs of different groups that can still reach the threshold are intersected.
+    """
+    sizes, maps, links = np.array([len(s) for s in sets]), _bitmaps(sets), []
+    bits, (_, group) = np.bitwise_count(maps).sum(1, dtype=np.int64), np.unique(roots, return_inverse=True)
+    ends = np.searchsorted(sizes, 100 * sizes // percent, "right")
+    for i in range(len(sets) - 1):
+        other = np.arange(i + 1, ends[i])
+        other = other[group[other] != group[i]]
+        if not len(other):
+            continue
+        common = np.bitwise_count(maps[other] & maps[i]).sum(1, dtype=np.int64)
+        most = np.minimum(sizes[i] - (bits[i] - common), sizes[other] - (bits[other] - common))
+        needed = -(-percent * (sizes[i] + sizes[other]) // (100 + percent))
+        fits = most >= needed
+        for j, least in zip(other[fits].tolist(), needed[fits].tolist(), strict=True):
+            if group[i] != group[j]:
+                at = np.minimum(np.searchsorted(sets[j], sets[i]), len(sets[j]) - 1)
+                if np.count_nonzero(sets[j][at] == sets[i]) >= least:
+                    links.append((int(nodes[i]), int(nodes[j])))
+                    group[group == group[j]] = group[i]
+    return links
+
+
+def _link_tiles(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        table = table.take(pc.sort_indices(table, [("tile", "ascending"), ("size", "ascending")])).combine_chunks()
+        tile, node, root = (table[c].to_numpy() for c in ("tile", "node", "root"))
+        lists = table["shingles"].combine_chunks()
+        members, offsets = lists.flatten().to_numpy().view(np.uint64), np.append(0, np.cumsum(table["size"].to_numpy()))
+        starts, links = packed.group_starts(tile), []
+        for low, high in zip(starts, np.append(starts[1:], len(tile)), strict=True):
+            if (root[low:high] != root[low]).any():
+                sets = [members[offsets[i] : offsets[i + 1]] for i in range(low, high)]
+                links += _new_links(node[low:high], root[low:high], sets, percent)
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
     return run
@@ -318,20 +366,17 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 75) -> D
         F.col("count") > max(5, min(n_sets, SAMPLE_SETS) // 1000))
     common = {r["s"]: r["count"] for r in often.toLocalIterator()}
     tiles = 1 + (sets.agg(F.sum("size")).first()[0] or 0) // BATCH_SHINGLES
-    for closest in (True, False):
-        pairs = (
-            sets.join(roots, "node", "left")
-            .select("node", F.coalesce("root", "node").alias("root"), "size", "shingles")
-            .mapInArrow(_rare_heads(percent, common, int(tiles)), "tile int, shingle long, node long, root long, "
-                        "size long, bitmap binary")
-            .groupBy("tile").applyInArrow(_tile_pairs(percent, closest), "a long, b long").distinct()
-        )
-        near = _verified(pairs, sets, percent)
-        for end in ("a", "b"):  # one link between two tied groups is enough
-            near = near.join(roots.withColumnsRenamed({"node": end, "root": f"root_{end}"}), end, "left")
-        near = near.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")).distinct()
-        tied = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).where("a <> b")
-        roots = component_roots(tied.unionByName(near))
+    rooted = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    chains = rooted.select("root", "size", "shingles").mapInArrow(
+        _rare_heads(percent, common, int(tiles)), "tile int, shingle long, size long, root long",
+    ).groupBy("tile").applyInArrow(_chained(percent), "a long, b long")
+    clusters = component_roots(chains).select(F.col("root").alias("cluster"), F.col("node").alias("root"))
+    _size_banded(rooted.select("node", "root", "size").join(clusters, "root"), percent).write.parquet(f"{work}/tiles")
+    dealt = spark.read.parquet(f"{work}/tiles")
+    links = sets.select("node", "size", "shingles").join(dealt, "node").groupBy(
+        F.pmod("tile", F.lit(int(tiles)))).applyInArrow(_link_tiles(percent), "a long, b long")
+    tied = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).where("a <> b")
+    roots = component_roots(tied.unionByName(links))
 
     rows = described.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = rows.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))

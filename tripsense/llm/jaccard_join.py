@@ -251,53 +251,51 @@ def _size_banded(members: DataFrame, percent: int) -> DataFrame:
         )).alias("tile"))
 
 
-def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+def _bitmaps(members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """One bit for the hash of each member, in maps of about eight bits a member."""
-    sizes = np.array([len(s) for s in sets])
     words = 1 + int(sizes.mean()) // 8
-    maps = np.zeros((len(sets), 64 * words), bool)
-    maps[np.repeat(np.arange(len(sets)), sizes), mixed(np.concatenate(sets)) % np.uint64(64 * words)] = True
+    maps = np.zeros((len(sizes), 64 * words), bool)
+    maps[np.repeat(np.arange(len(sizes)), sizes), mixed(members) % np.uint64(64 * words)] = True
     return np.packbits(maps, axis=1).view(np.uint64)
 
 
-def _new_links(nodes: np.ndarray, roots: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that tie groups of one tile together; sets come in order of size.
+def _new_links(nodes: np.ndarray, roots: np.ndarray, members: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple]:
+    """Links that tie groups of one tile together; the sorted sets lie in ``members`` in order of size.
 
     The bits that only one of two maps has stand for members that are not shared, which bounds the overlap from
-    above. Only pairs of different groups that can still reach the threshold are intersected.
+    above. Only sets of different groups that can still reach the threshold are intersected.
     """
-    sizes, maps, links = np.array([len(s) for s in sets]), _bitmaps(sets), []
+    maps, bounds, links = _bitmaps(members, sizes), np.append(0, np.cumsum(sizes)), []
     bits, (_, group) = np.bitwise_count(maps).sum(1, dtype=np.int64), np.unique(roots, return_inverse=True)
     ends = np.searchsorted(sizes, 100 * sizes // percent, "right")
-    for i in range(len(sets) - 1):
+    for i in range(len(nodes) - 1):
         other = np.arange(i + 1, ends[i])
         other = other[group[other] != group[i]]
-        if not len(other):
-            continue
         common = np.bitwise_count(maps[other] & maps[i]).sum(1, dtype=np.int64)
         most = np.minimum(sizes[i] - (bits[i] - common), sizes[other] - (bits[other] - common))
         needed = -(-percent * (sizes[i] + sizes[other]) // (100 + percent))
-        fits = most >= needed
-        for j, least in zip(other[fits].tolist(), needed[fits].tolist(), strict=True):
-            if group[i] != group[j]:
-                at = np.minimum(np.searchsorted(sets[j], sets[i]), len(sets[j]) - 1)
-                if np.count_nonzero(sets[j][at] == sets[i]) >= least:
-                    links.append((int(nodes[i]), int(nodes[j])))
-                    group[group == group[j]] = group[i]
+        other, needed = other[most >= needed], needed[most >= needed]
+        if len(other):
+            mine = members[bounds[i] : bounds[i + 1]]
+            theirs, whose = _heads(members, np.append(bounds[other], 0), sizes[other], sizes[other])
+            held = mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs
+            other = other[np.bincount(whose, held, len(other)) >= needed]
+            for j in other[np.unique(group[other], return_index=True)[1]]:
+                links.append((nodes[i], nodes[j]))
+                group[group == group[j]] = group[i]
     return links
 
 
 def _link_tiles(percent: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.take(pc.sort_indices(table, [("tile", "ascending"), ("size", "ascending")])).combine_chunks()
-        tile, node, root = (table[c].to_numpy() for c in ("tile", "node", "root"))
+        tile, node, root, size = (table[c].to_numpy() for c in ("tile", "node", "root", "size"))
         lists = table["shingles"].combine_chunks()
-        members, offsets = lists.flatten().to_numpy().view(np.uint64), np.append(0, np.cumsum(table["size"].to_numpy()))
+        members, offsets = lists.flatten().to_numpy().view(np.uint64), np.append(0, np.cumsum(size))
         starts, links = packed.group_starts(tile), []
         for low, high in zip(starts, np.append(starts[1:], len(tile)), strict=True):
             if (root[low:high] != root[low]).any():
-                sets = [members[offsets[i] : offsets[i + 1]] for i in range(low, high)]
-                links += _new_links(node[low:high], root[low:high], sets, percent)
+                links += _new_links(node[low:high], root[low:high], members[offsets[low] : offsets[high]], size[low:high], percent)
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 

@@ -185,6 +185,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, size: int = 10) ->
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = texts.withColumns({"spans": F.lit(None).cast("array<long>"), "items": F.lit(None).cast("array<string>")})
+    find = None
     for rows in _blocks(benchmark):
         block, words = _block(rows, size)
         if not len(block.hashes):
@@ -194,8 +195,14 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, size: int = 10) ->
         for row in counted.groupBy("word").agg(F.sum("n").alias("n")).collect():
             counts[row["word"]] = row["n"]
         block.wait_under_rarest(words, counts)
-        found = found.mapInArrow(_find(context.broadcast(block)),
-                                 "doc_id long, text string, spans array<long>, items array<string>")
+        if find:
+            found = found.mapInArrow(find, "doc_id long, text string, spans array<long>, items array<string>")
+        find = _find(context.broadcast(block))
     items = F.filter(F.array_distinct(F.coalesce("items", F.array())), lambda i: i.isNotNull())
-    return found.mapInArrow(_summarise, "doc_id long, text string, n_words long, n_hit long, items array<string>") \
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The last block's search and the summary in one step, so that a task needs one Python process less."""
+        return _summarise(find(batches) if find else batches)
+
+    return found.mapInArrow(finish, "doc_id long, text string, n_words long, n_hit long, items array<string>") \
         .withColumn("items", items)

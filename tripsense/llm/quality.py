@@ -184,10 +184,8 @@ def score_quality(docs: DataFrame, model: LineModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts):
-        column = pa.array(texts, pa.string(), from_pandas=True)
-        return_value = np.concatenate([np.zeros(0), *(shared.value.score(part) for _, part in slices(column))])
-        return type(texts)(return_value)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *(shared.value.score(part) for _, part in slices(texts))]))
 
     return docs.withColumn("quality_score", score("text"))

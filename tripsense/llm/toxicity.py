@@ -1,10 +1,10 @@
 """Toxicity from the nearest labelled examples, by exact TF-IDF cosine.
 
-Only words that set toxic examples apart are terms. Examples lie in an inverted index in blocks; each
-term keeps its largest weight per block, which bounds the cosine of every example there. A search
-takes blocks from the highest bound down and stops when no block can beat the neighbours it has, so
-the neighbours are exact. They vote with their cosine, against a small vote for what examples without
-any term are labelled.
+The weight of a word grows with its rarity and with how surely it speaks for toxic examples; words that
+do not speak for them weigh nothing. Examples lie in an inverted index in blocks; each word's postings keep
+its largest weight per block, which bounds the cosine of every example there. A search takes blocks from the
+highest bound down and stops when no block can beat the neighbours it has, so the neighbours are exact. They
+vote with their cosine, against a small vote for what examples without any weighty word are labelled.
 """
 
 from __future__ import annotations
@@ -21,11 +21,10 @@ from tripsense.llm.tokens import ALPHANUMERIC, slices, words_of
 
 #: Labelled documents in the index at most.
 MAX_EXAMPLES = 20_000
-#: Terms at most, and the share of toxic examples among those with a term that must be certain.
-MAX_TERMS = 4000
-CERTAIN_SHARE = 0.5
-#: Share of all toxic examples that hold a term at least; rarer words may be toxic by chance.
-COMMON_SHARE = 0.0125
+#: Power to which the certainty of a word counts; more lets words seen once or twice matter less.
+EMPHASIS = 3
+#: Weight of all other words of a text together, so that a text with only faint signs is close to nothing.
+REST = 2.0
 BLOCK = 64
 NEIGHBOURS = 15
 #: Weight of the examples without terms in every vote.
@@ -45,26 +44,33 @@ def _term_counts(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.nda
 
 @dataclass
 class ExampleIndex:
-    """Unit vectors of the examples, ordered in blocks, with each term's largest weight per block."""
+    """Unit vectors of the examples, ordered in blocks.
+
+    ``posted[t]`` to ``posted[t + 1]`` are the postings of term ``t``: blocks and its largest weight in each.
+    """
 
     terms: np.ndarray
-    rarity: np.ndarray
+    value: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
     first: np.ndarray
     columns: np.ndarray
     weights: np.ndarray
+    posted: np.ndarray
+    blocks: np.ndarray
     most: np.ndarray
     without: float
 
     def vectors(self, text: np.ndarray, term: np.ndarray, count: np.ndarray, n: int) -> np.ndarray:
-        weight = (1 + np.log(np.maximum(count, 1))) * self.rarity[term]
-        norm = np.sqrt(np.bincount(text, weights=weight**2, minlength=n))
+        weight = (1 + np.log(np.maximum(count, 1))) * self.value[term]
+        norm = np.sqrt(REST**2 + np.bincount(text, weights=weight**2, minlength=n))
         return weight / np.maximum(norm[text], 1e-12)
 
     def nearest(self, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the closest examples that share a term; earlier ones first among equals."""
-        bounds = weight @ self.most[term]
+        sizes = self.posted[term + 1] - self.posted[term]
+        at = np.arange(sizes.sum()) + np.repeat(self.posted[term] - np.cumsum(sizes) + sizes, sizes)
+        bounds = np.bincount(self.blocks[at], self.most[at] * np.repeat(weight, sizes), -(-len(self.labels) // BLOCK))
         query = np.zeros(len(self.terms))
         query[term] = weight
         best, cosine = np.zeros(0, np.int64), np.zeros(0)
@@ -112,46 +118,56 @@ def _example_terms(terms: np.ndarray):
                 text, term, count = _term_counts(part, terms)
                 bounds = np.searchsorted(text, np.arange(len(part) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(part)), batch.column(1).slice(at, len(part)),
+                    [*(batch.column(i).slice(at, len(part)) for i in (0, 1, 3)),
                      pa.ListArray.from_arrays(bounds, pa.array(term)), pa.ListArray.from_arrays(bounds, pa.array(count))],
-                    names=["id", "label", "terms", "counts"])
+                    names=["id", "label", "text_key", "terms", "counts"])
     return run
 
 
 def fit(examples: DataFrame, limit: int = MAX_EXAMPLES) -> ExampleIndex:
     """Index ``doc_id``, ``text`` and ``label`` (1 toxic): at most ``limit`` rows, chosen by a hash of the row.
 
-    A word is a term when, of the examples that hold it, surely over ``CERTAIN_SHARE`` are toxic (lower end
-    of the 95 % interval), and enough toxic examples hold it; equal texts count once. Rows with a null text or label teach nothing. Without
-    examples of both labels, every document scores the share of toxic ones (0 without any).
+    A word speaks for toxic examples by as much as the share of them among its examples surely exceeds that
+    among all (lower end of the 95 % interval); equal texts count once. Rows with a null text or label teach
+    nothing. Without examples of both labels, every document scores the share of toxic ones (0 without any).
     """
     known = (
-        examples.select(F.col("doc_id").cast("long").alias("id"), F.col("label").cast("int").alias("label"), "text")
+        examples.select(F.col("doc_id").cast("long").alias("id"), F.col("label").cast("int").alias("label"), "text",
+                        F.xxhash64("text").alias("text_key"))
         .where("text is not null and label is not null")
-        .orderBy(F.xxhash64("text"), "id", "label").limit(limit).persist()
+        .orderBy("text_key", "id", "label").limit(limit).persist()
     )
-    share, toxic = known.agg(F.avg("label"), F.sum("label")).first()
+    share = known.agg(F.avg("label")).first()[0] or 0.0
     words = known.dropDuplicates(["text", "label"]).select("text", "label").mapInArrow(
         _distinct_words, "word long, label int").groupBy("word").agg(F.count("*").alias("n"), F.sum("label").alias("t"))
     p, n = F.col("t") / F.col("n"), F.col("n")
     lower = (p + 1.92 / n - 1.96 * F.sqrt(p * (1 - p) / n + 0.9604 / (n * n))) / (1 + 3.8416 / n)
-    chosen = words.where((F.col("t") >= max(3, COMMON_SHARE * (toxic or 0))) & (lower > CERTAIN_SHARE)).orderBy(F.desc("t"), "word").limit(MAX_TERMS)
-    terms = np.sort(np.array([r["word"] for r in chosen.collect()], np.int64).view(np.uint64))
-    rows = known.mapInArrow(_example_terms(terms), "id long, label int, terms array<long>, counts array<long>").collect()
+    telling = words.select("word", (lower - share).alias("excess")).where("excess > 0").toPandas()
+    terms = telling["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(terms)
+    terms, excess = terms[order], telling["excess"].to_numpy(float)[order]
+    rows = known.mapInArrow(
+        _example_terms(terms), "id long, label int, text_key long, terms array<long>, counts array<long>").collect()
     known.unpersist()
     bare = [r["label"] for r in rows if not r["terms"]]
-    rows = sorted((r for r in rows if r["terms"]), key=lambda r: (r["terms"], r["id"] is None, r["id"] or 0))
+    rows = sorted((r for r in rows if r["terms"]), key=lambda r: (r["terms"], r["text_key"]))
     sizes = np.array([len(r["terms"]) for r in rows], np.int64)
     columns = np.array([t for r in rows for t in r["terms"]], np.int64)
     counts = np.array([c for r in rows for c in r["counts"]], np.int64)
     rarity = np.log(1 + (len(rows) + len(bare)) / np.maximum(np.bincount(columns, minlength=len(terms)), 1))
     index = ExampleIndex(
-        terms, rarity, np.array([r["id"] if r["id"] is not None else -1 for r in rows], np.int64),
-        np.array([r["label"] for r in rows], float), np.append(0, np.cumsum(sizes)), columns, np.zeros(0),
-        np.zeros((len(terms), -(-len(rows) // BLOCK))), float(np.mean(bare)) if bare else float(share or 0))
+        terms, rarity * excess**EMPHASIS, np.array([r["id"] if r["id"] is not None else -1 for r in rows], np.int64),
+        np.array([r["label"] for r in rows], float), np.append(0, np.cumsum(sizes)), columns, *[np.zeros(0)] * 4,
+        float(np.mean(bare)) if bare else float(share))
     owner = np.repeat(np.arange(len(rows)), sizes)
     index.weights = index.vectors(owner, columns, counts, len(rows))
-    np.maximum.at(index.most, (columns, owner // BLOCK), index.weights)
+    order = np.lexsort((owner, columns))
+    term, block = columns[order], owner[order] // BLOCK
+    new = np.ones(len(order), bool)
+    new[1:] = (term[1:] != term[:-1]) | (block[1:] != block[:-1])
+    starts = np.flatnonzero(new)
+    index.posted, index.blocks = np.searchsorted(term[starts], np.arange(len(terms) + 1)), block[starts]
+    index.most = np.maximum.reduceat(index.weights[order], starts) if len(starts) else np.zeros(0)
     return index
 
 
@@ -159,7 +175,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """Toxicity of every whole text: ``doc_id``, ``score`` from 0 to 1 and ``evidence``.
 
     ``evidence`` lists the ids of the labelled examples closest to the text, -1 for an example without id.
-    Texts without any term, null and empty ones included, score what the examples without terms show.
+    Texts without any weighty word, null and empty ones included, score what the examples without one show.
     Other columns are ignored; every input row gives one row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)

@@ -22,7 +22,7 @@ def tf_idf(texts, labels):
         n = sum(word in c for c in distinct.values())
         p = sum(y for (_, y), c in distinct.items() if word in c) / n
         lower = (p + 1.92 / n - 1.96 * math.sqrt(p * (1 - p) / n + 0.9604 / n**2)) / (1 + 3.8416 / n)
-        if lower > share:
+        if lower > share + toxicity.FAINT:
             value[word] = math.log(1 + len(texts) / df) * (lower - share) ** toxicity.EMPHASIS
 
     def vector(text):

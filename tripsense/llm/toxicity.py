@@ -23,6 +23,8 @@ from tripsense.llm.tokens import ALPHANUMERIC, slices, words_of
 MAX_EXAMPLES = 20_000
 #: Power to which the certainty of a word counts; more lets words seen once or twice matter less.
 EMPHASIS = 3
+#: Excess from which a word is indexed; below, its share in a cosine is under a thousand-millionth.
+FAINT = 0.01
 #: Weight of all other words of a text together, so that a text with only faint signs is close to nothing.
 REST = 2.0
 BLOCK = 64
@@ -42,23 +44,31 @@ def _term_counts(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.nda
     return pairs // len(terms), pairs % len(terms), counts
 
 
+def _ranges(bounds: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions of some of the ranges that ``bounds`` separates, and the place of each one's range in ``which``."""
+    sizes = bounds[which + 1] - bounds[which]
+    of = np.repeat(np.arange(len(which)), sizes)
+    return np.arange(len(of)) + (bounds[which] - np.cumsum(sizes) + sizes)[of], of
+
+
 @dataclass
 class ExampleIndex:
     """Unit vectors of the examples, ordered in blocks.
 
-    ``posted[t]`` to ``posted[t + 1]`` are the postings of term ``t``: blocks and its largest weight in each.
+    ``posted[t]`` to ``posted[t + 1]`` are the ``blocks`` that hold term ``t``, with its largest weight in each;
+    ``runs[b]`` to ``runs[b + 1]`` are the postings of such a block: ``examples`` and weights.
     """
 
     terms: np.ndarray
     value: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
-    first: np.ndarray
-    columns: np.ndarray
-    weights: np.ndarray
     posted: np.ndarray
     blocks: np.ndarray
     most: np.ndarray
+    runs: np.ndarray
+    examples: np.ndarray
+    weights: np.ndarray
     without: float
 
     def vectors(self, text: np.ndarray, term: np.ndarray, count: np.ndarray, n: int) -> np.ndarray:
@@ -68,23 +78,20 @@ class ExampleIndex:
 
     def nearest(self, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the closest examples that share a term; earlier ones first among equals."""
-        sizes = self.posted[term + 1] - self.posted[term]
-        at = np.arange(sizes.sum()) + np.repeat(self.posted[term] - np.cumsum(sizes) + sizes, sizes)
-        bounds = np.bincount(self.blocks[at], self.most[at] * np.repeat(weight, sizes), -(-len(self.labels) // BLOCK))
-        query = np.zeros(len(self.terms))
-        query[term] = weight
-        best, cosine = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == NEIGHBOURS and bounds[block] < cosine[-1] - 1e-9:
-                break
-            low, high = block * BLOCK, min((block + 1) * BLOCK, len(self.labels))
-            part = slice(self.first[low], self.first[high])
-            here = np.add.reduceat(query[self.columns[part]] * self.weights[part], self.first[low:high] - part.start)
-            best = np.concatenate([best, np.arange(low, high)])
-            cosine = np.concatenate([cosine, np.round(here, 9)])
-            keep = np.lexsort((best, -cosine))[:NEIGHBOURS]
-            best, cosine = best[keep], cosine[keep]
-        return best[cosine > 0], cosine[cosine > 0]
+        held, of = _ranges(self.posted, term)
+        bounds = np.bincount(self.blocks[held], self.most[held] * weight[of], 1)
+        least = bounds.max()  # the most promising block shows what a neighbour must reach
+        for _ in range(2):
+            open_ = bounds[self.blocks[held]] >= max(least - 1e-9, 1e-12)
+            at, run = _ranges(self.runs, held[open_])
+            cosine = np.round(np.bincount(self.examples[at], self.weights[at] * weight[of[open_]][run], 1), 9)
+            best = np.flatnonzero(cosine > 0)
+            if len(best) > NEIGHBOURS:
+                edge = np.partition(cosine[best], -NEIGHBOURS)[-NEIGHBOURS]
+                best = best[cosine[best] >= edge]
+            least = cosine[best].min() if len(best) >= NEIGHBOURS else 0.0
+        best = best[np.lexsort((best, -cosine[best]))][:NEIGHBOURS]
+        return best, cosine[best]
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, list[list[int]]]:
         """Score of each text and the ids of the examples that spoke for it, closest first."""
@@ -142,7 +149,7 @@ def fit(examples: DataFrame, limit: int = MAX_EXAMPLES) -> ExampleIndex:
         _distinct_words, "word long, label int").groupBy("word").agg(F.count("*").alias("n"), F.sum("label").alias("t"))
     p, n = F.col("t") / F.col("n"), F.col("n")
     lower = (p + 1.92 / n - 1.96 * F.sqrt(p * (1 - p) / n + 0.9604 / (n * n))) / (1 + 3.8416 / n)
-    telling = words.select("word", (lower - share).alias("excess")).where("excess > 0").toPandas()
+    telling = words.select("word", (lower - share).alias("excess")).where(F.col("excess") > FAINT).toPandas()
     terms = telling["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(terms)
     terms, excess = terms[order], telling["excess"].to_numpy(float)[order]
@@ -157,17 +164,18 @@ def fit(examples: DataFrame, limit: int = MAX_EXAMPLES) -> ExampleIndex:
     rarity = np.log(1 + (len(rows) + len(bare)) / np.maximum(np.bincount(columns, minlength=len(terms)), 1))
     index = ExampleIndex(
         terms, rarity * excess**EMPHASIS, np.array([r["id"] if r["id"] is not None else -1 for r in rows], np.int64),
-        np.array([r["label"] for r in rows], float), np.append(0, np.cumsum(sizes)), columns, *[np.zeros(0)] * 4,
+        np.array([r["label"] for r in rows], float), *[np.zeros(0)] * 6,
         float(np.mean(bare)) if bare else float(share))
     owner = np.repeat(np.arange(len(rows)), sizes)
-    index.weights = index.vectors(owner, columns, counts, len(rows))
     order = np.lexsort((owner, columns))
+    index.examples, index.weights = owner[order], index.vectors(owner, columns, counts, len(rows))[order]
     term, block = columns[order], owner[order] // BLOCK
     new = np.ones(len(order), bool)
     new[1:] = (term[1:] != term[:-1]) | (block[1:] != block[:-1])
     starts = np.flatnonzero(new)
     index.posted, index.blocks = np.searchsorted(term[starts], np.arange(len(terms) + 1)), block[starts]
-    index.most = np.maximum.reduceat(index.weights[order], starts) if len(starts) else np.zeros(0)
+    index.most = np.maximum.reduceat(index.weights, starts) if len(starts) else np.zeros(0)
+    index.runs = np.append(starts, len(order))
     return index
 
 

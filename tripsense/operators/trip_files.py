@@ -24,12 +24,12 @@ _WIDE = ", ".join(f"c{i} string" for i in range(1, 11))
 # Field order of each layout, as positions of the seven trip columns.
 _PRODUCTION_ORDER = [1, 2, 3, 4, 5, 6, 7]
 _TEST_ORDER = [1, 2, 3, 4, 5, 7, 6]
-_INT_TEXT = r"^-?\d+$"
-_DECIMAL_TEXT = r"^-?\d+(\.\d+)?$"
+_INT_TEXT = r"^-?\d+\z"
+_DECIMAL_TEXT = r"^-?\d+(\.\d+)?\z"
 
 
 def _strip_line(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def header_of(lines: DataFrame) -> DataFrame:

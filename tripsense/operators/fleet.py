@@ -1,4 +1,4 @@
-"""Trips under way at the same time: how many vehicles a day needs at its busiest moment."""
+"""How many vehicles the trips need: in all at a day's busiest moment, and at each place from the outset."""
 
 from __future__ import annotations
 
@@ -41,3 +41,39 @@ def fleet_peak(trips: DataFrame) -> DataFrame:
         F.min(F.struct((-F.col("under_way")).alias("less"), "moment")).alias("top"))
     return peaks.join(carried, "trip_date").select(
         "trip_date", "n_started", (-F.col("top.less")).alias("peak"), F.col("top.moment").alias("peak_at"))
+
+
+def vehicle_needs(trips: DataFrame) -> DataFrame:
+    """Per place: the vehicles that must stand there at the outset so that no departure lacks one.
+
+    Each trip takes a vehicle from its origin when it starts and leaves it at its destination when it ends, free
+    for a trip that starts at that moment. Only trips with both places and both times count, the end after the
+    start. The balance of a place is followed within each day first, where at most 1,440 minutes are put in
+    order, and then over the days, so that a busy place is spread over many tasks.
+    """
+    used = trips.select(
+        "origin", "destination", parse_trip_time("start_text").alias("start_at"), parse_trip_time("end_text").alias("end_at"),
+    ).where(F.col("origin").isNotNull() & F.col("destination").isNotNull() & (F.col("end_at") > F.col("start_at")))
+    moves = used.select(F.explode(F.array(
+        F.struct(F.col("origin").alias("place"), F.col("start_at").alias("moment"), F.lit(-1).alias("change")),
+        F.struct(F.col("destination").alias("place"), F.col("end_at").alias("moment"), F.lit(1).alias("change")),
+    )).alias("m")).select("m.*")
+    moments = moves.groupBy("place", "moment").agg(
+        F.sum("change").alias("change"), F.count_if(F.col("change") < 0).alias("n_out"), F.count_if(F.col("change") > 0).alias("n_in"))
+
+    within = Window.partitionBy("place", "day").orderBy("moment")
+    days = (
+        moments.withColumn("day", F.to_date("moment")).withColumn("balance", F.sum("change").over(within))
+        .groupBy("place", "day").agg(
+            F.min(F.struct("balance", "moment")).alias("low"), F.sum("change").alias("change"),
+            F.sum("n_out").alias("n_out"), F.sum("n_in").alias("n_in"))
+    )
+    before = Window.partitionBy("place").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum("change").over(before), F.lit(0))
+    places = days.withColumn("low", F.struct((carried + F.col("low.balance")).alias("balance"), F.col("low.moment"))).groupBy(
+        "place").agg(F.min("low").alias("low"), F.sum("change").alias("change"), F.sum("n_out").alias("n_departures"),
+                     F.sum("n_in").alias("n_arrivals"))
+    needed = F.greatest(-F.col("low.balance"), F.lit(0))
+    return places.select(
+        "place", "n_departures", "n_arrivals", needed.alias("n_needed"),
+        F.when(needed > 0, F.col("low.moment")).alias("empty_at"), (needed + F.col("change")).alias("n_final"))

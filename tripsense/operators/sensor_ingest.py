@@ -253,3 +253,27 @@ def discarded_updates(decoded: DataFrame, stored: DataFrame, spread: int = 32) -
         F.max("kept.observed_at").alias("stored_at"),
         F.max("observed_at").alias("latest_at"),
     )
+
+
+def message_keys(messages: DataFrame) -> DataFrame:
+    """Messages with the canonical id of their sensor as ``msg_key``, NULL where the payload names none."""
+    keyed = sj.with_decoded_payload(messages).withColumn("msg_key", sj.canonical_uuid(sj.string_value(F.col("f_sensor_id"))))
+    return keyed.select(*messages.columns, "msg_key")
+
+
+def assign_positions(keyed: DataFrame, partitions: int) -> DataFrame:
+    """Deal keyed messages over ``partitions`` and number each partition's messages from 0 in arrival order.
+
+    All messages of a key share a partition; those without key are spread over all. Messages are put in order
+    within each minute of publishing, and the minutes before are counted, so that a partition's messages never
+    meet in one task. ``keyed`` is read twice.
+    """
+    spot = F.when(F.col("msg_key").isNotNull(), F.xxhash64("msg_key")).otherwise(F.xxhash64("topic_partition", "msg_offset"))
+    dealt = keyed.withColumns({
+        "new_partition": F.pmod(spot, F.lit(partitions)).cast("int"), "minute": F.date_trunc("minute", "published_at")})
+    minutes = dealt.groupBy("new_partition", "minute").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("new_partition").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    begins = minutes.select("new_partition", "minute", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("begin"))
+    order = Window.partitionBy("new_partition", "minute").orderBy(*ARRIVAL)
+    return dealt.withColumn("place", F.row_number().over(order)).join(begins, ["new_partition", "minute"]).select(
+        *keyed.columns, "new_partition", (F.col("begin") + F.col("place") - 1).alias("new_offset"))

@@ -5,15 +5,17 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripsense.functions.sensor_json import MAX_LOCATION
+from tripsense.operators.sensor_ingest import assign_positions, message_keys
 from tripsense.session import new_work_dir
 from tripsense.sources import catalog
-from tripsense.sources.inputs import sensor_readings
-from tripsense.sources.topic import encode_readings, publish_files, read_published_files
+from tripsense.sources.inputs import sensor_messages, sensor_readings
+from tripsense.sources.topic import encode_readings, publish_files, publish_topic_files, read_published_files, read_topic_files
 
 READINGS_SCHEMA = T.StructType(
     [
@@ -55,6 +57,16 @@ def sensor_readings_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published_files(spark, out)
 
 
+def sensor_topic_repartition(spark: SparkSession, data_dir: str, partitions: int = 12) -> DataFrame:
+    """The sensor topic republished into more partitions by sensor id, each sensor's messages in order, read back."""
+    out = new_work_dir(spark, "repartitioned-topic")
+    keyed = message_keys(sensor_messages(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    publish_topic_files(assign_positions(keyed, partitions), out)
+    keyed.unpersist()
+    return read_topic_files(spark, out).select(
+        "topic_partition", "msg_offset", "msg_key", "payload", "new_partition", "new_offset")
+
+
 def export_readings(readings: DataFrame, out_dir: str, slices: int) -> None:
     """Write readings in ``slices`` parts by key, replacing the folder's contents."""
     part = F.pmod(F.xxhash64("sensor_id"), F.lit(slices)).cast("int")

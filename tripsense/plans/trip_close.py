@@ -25,7 +25,7 @@ from tripsense.operators.trip_files import quarantine
 from tripsense.session import new_work_dir
 from tripsense.sources.inputs import trip_lines
 from tripsense.sources.landing import TRIP_COLUMNS
-from tripsense.sources.tables import read_batches, table_exists_at, write_batch
+from tripsense.sources.tables import read_batches, table_exists_at, write_batch, write_partitions
 from tripsense.streaming.trip_stream import RAW_DDL, read_daily
 
 FILES_DDL = "file_name string, arrived_at timestamp_ntz, content string, run_month date"
@@ -53,13 +53,6 @@ def first_deliveries(new: DataFrame, seen: DataFrame) -> DataFrame:
     return unseen.withColumn("delivery", F.row_number().over(order)).where("delivery = 1").drop("delivery")
 
 
-def _write_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    (
-        rows.hint("rebalance", *[F.col(c) for c in columns]).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
-    )
-
-
 def _changes(before: DataFrame, after: DataFrame, loaded: DataFrame, run_month: date) -> DataFrame:
     """The log of one run: for each day with ``loaded`` rows, the published row before and after."""
     values = [F.struct(*[c for c in daily.DAILY_COLUMNS if c != "trip_date"]).alias(name) for name in ("old", "new")]
@@ -89,8 +82,8 @@ def close_month(spark: SparkSession, lines: DataFrame, run_month: date, folder:
     write_batch(checked.where("reason IS NOT NULL").select("file_name", F.col("line_no").cast("int"), "reason"),
                 f"{folder}/set_aside", run)
     dated = checked.where("reason IS NULL").select(*TRIP_COLUMNS, trip_day("start_text").alias("trip_date"))
-    _write_partitions(dated.withColumns({"trip_month": F.trunc("trip_date", "month"), "batch_id": F.lit(run).cast("long")}),
-                      f"{folder}/rows", "trip_month", "batch_id")
+    write_partitions(dated.withColumns({"trip_month": F.trunc("trip_date", "month"), "batch_id": F.lit(run).cast("long")}),
+                     f"{folder}/rows", "trip_month", "batch_id")
     checked.unpersist()
 
     if table_exists_at(spark, f"{folder}/rows"):
@@ -103,7 +96,7 @@ def close_month(spark: SparkSession, lines: DataFrame, run_month: date, folder:
         after = daily.daily_summary(touched).persist(StorageLevel.MEMORY_AND_DISK)
         before = daily.daily_summary(touched.where(F.col("batch_id") < run))
         write_batch(_changes(before, after, loaded.drop("trip_month"), run_month), f"{folder}/log", run)
-        _write_partitions(after, f"{folder}/daily", "trip_date")
+        write_partitions(after, f"{folder}/daily", "trip_date")
         after.unpersist()
         loaded.unpersist()
     write_batch(new.select("file_name", "arrived_at", "content", F.lit(run_month).alias("run_month")), f"{folder}/files", run)

@@ -63,5 +63,15 @@ def test_repeated_rows_and_null_ids(spark):
         [(1, "", 3, 3), (1, "", 3, 3), (None, "a\nb\nc\nd", 4, 0), (None, "a\nb\nc\nd", 4, 0), (2, "q", 1, 0)], key=repr)
 
 
+def test_text_of_very_many_lines(spark):
+    n = 200_000
+    lines = [f"line {i}" for i in range(n)]
+    again = [x for i in range(0, n, 10) for x in (*lines[i : i + 4], f"new {i}")]  # four old lines, then a new one
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(again))], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in remove_repeated_lines(docs).collect()}
+    assert got[1]["text"] == docs.first()["text"] and got[2]["n_deleted"] == 4 * n // 10
+    assert got[2]["text"] == "\n".join(f"new {i}" for i in range(0, n, 10))
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -47,11 +47,11 @@ def _selected(docs: DataFrame, run: int, min_words: int) -> DataFrame:
     long = f"transform(filter(lines, x -> x.words >= {min_words}), x -> x.at)"
     short = [f"transform(filter(lines, x -> x.words < {min_words}), x -> array_min(slice(lines, x.at, {size})).at)"
              for size in range(2, run + 1)]
-    chosen = lines.withColumn("at", F.explode_outer(F.expr(f"array_distinct(concat({', '.join([long, *short])}))"))) \
-        .where("at IS NOT NULL")
-    first = F.greatest(F.col("at") - run + 1, F.lit(1))
-    return chosen.select(*_KEY, "at", F.col("lines")[F.col("at") - 1]["hash"].alias("hash"),
-                         F.slice("lines", first, F.col("at") - first + run).alias("around"))
+    places = f"array_distinct(concat({', '.join([long, *short])}))"
+    first = f"greatest(at - {run - 1}, 1)"
+    # Each selected line takes its surroundings along before the rows part, so none carries the whole text.
+    cut = f"struct(at, lines[at - 1].hash AS hash, slice(lines, {first}, at - {first} + {run}) AS around)"
+    return lines.select(*_KEY, F.inline_outer(F.expr(f"transform({places}, at -> {cut})"))).where("at IS NOT NULL")
 
 
 def repeated_runs(docs: DataFrame, run: int, min_words: int) -> DataFrame:
@@ -95,18 +95,19 @@ def remove_repeated_lines(docs: DataFrame, run: int = 3, min_words: int = 8) ->
     runs = (
         repeated_runs(rows, run, min_words)
         .groupBy(F.col("doc_id").alias("run_id"), F.col("text_key").alias("run_key"))
-        .agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+        .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
     )
+    begin, end = "coalesce(get(runs, i - 1).last + 1, 0)", "coalesce(get(runs, i).first, size(lines))"
+    between = F.expr(f"transform(sequence(0, size(runs)), i -> slice(lines, {begin} + 1, {end} - {begin}))")
     text = F.col("row.text")
-    lines = F.split(text, "\n")
-    kept = F.filter(lines, lambda _, i: ~F.exists("runs", lambda r: i.between(r["first"], r["last"])))
-    new = F.when(F.col("runs").isNull(), text).otherwise(F.array_join(kept, "\n"))
+    new = F.when(F.col("runs").isNull(), text).otherwise(F.array_join(F.flatten(between), "\n"))
     return (
         rows.select("row", F.col("doc_id").alias("key_id"), F.col("text_key").alias("key_text"))
         .join(runs, F.col("key_id").eqNullSafe(F.col("run_id")) & (F.col("key_text") == F.col("run_key")), "left")
+        .select("row", "runs", F.split(text, "\n").alias("lines"))
         .select(*(new.alias(c) if c == "text" else F.col("row")[c].alias(c)
                   for c in docs.columns if c not in ("n_lines", "n_deleted")),
-                F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
+                F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),
                 F.coalesce(F.aggregate("runs", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1), F.lit(0))
                 .cast("long").alias("n_deleted"))
     )

@@ -45,6 +45,15 @@ def test_order_does_not_change_the_verdict(spark, monkeypatch, sf_dir):
     assert verdicts[0] == verdicts[1]
 
 
+def test_cheap_and_selective_rules_come_first(spark):
+    docs = spark.createDataFrame([(i, f"made-up text {i} " * 200) for i in range(200)], "doc_id long, text string")
+    never = quality_rules.Rule("never", "n_words < 0")
+    slow = quality_rules.Rule("slow", "length(regexp_replace(upper(text), '[AEIOU]', '--')) > 0")
+    half = quality_rules.Rule("slow and for half", "length(regexp_replace(lower(text), '[aeiou]', '--')) % 2 = doc_id % 2")
+    cheap = quality_rules.Rule("cheap", "n_words > 0")
+    assert quality_rules.cascade_order(docs, [never, half, slow, cheap]) == [cheap, slow, half, never]
+
+
 def test_empty_table(spark):
     assert quality_rules.apply_rules(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

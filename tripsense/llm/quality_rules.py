@@ -1,7 +1,9 @@
 """Rule-based text quality: measures of every document and a cascade that stops at the first rejection.
 
 All rules give the same verdict in any order, so their order is free to save work: each is timed and
-counted on a sample, and those that reject most for their cost come first.
+counted on a sample, and those that reject most for their cost come first. A rule's cost is the time that
+judging the sample many times over takes beyond reading it as often, so the fixed time of a Spark job does
+not count.
 """
 
 from __future__ import annotations
@@ -68,18 +70,30 @@ def measured(docs: DataFrame) -> DataFrame:
         F.size(F.array_distinct(covered)).cast("long").alias("n_repeat_words"))
 
 
-def cascade_order(rows: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Rules by rejections per second on a sample, most first."""
+def cascade_order(rows: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS, turns: int = 20) -> list[Rule]:
+    """Rules by rejections per second on a sample that each judges ``turns`` times, most first."""
     total = rows.count()
     if not total or len(rules) < 2:
         return list(rules)
     sample = measured(rows.sample(min(1.0, sample_rows / total), seed=7)).persist()
+    several = sample.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(turns))))
+
+    def judged(rejects: str) -> tuple[int, float]:
+        """Rejected rows and seconds, the shorter of two runs: the first also compiles the condition."""
+        runs = []
+        for _ in range(2):
+            began = time.perf_counter()
+            # The turn takes part in the condition, so that each one judges anew.
+            n = several.agg(F.count_if(F.expr(f"turn > 0 AND ({rejects})"))).first()[0]
+            runs.append(time.perf_counter() - began)
+        return n // turns, min(runs)
+
     sample.count()
+    _, reading = judged("length(text) < 0")
     worth = []
     for rule in rules:
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(F.expr(rule.rejects))).first()[0]
-        worth.append(rejected / (time.perf_counter() - began))
+        rejected, seconds = judged(rule.rejects)
+        worth.append(rejected / max(seconds - reading, 0.001))
     sample.unpersist()
     return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -worth[i])]
 

@@ -127,3 +127,8 @@ def test_distinct_origins_within_error(spark, odd_dir):
     assert len(got) == len(exact)
     for r in got:
         assert abs(r.n_origins_approx - exact[r.month]) <= max(1, 0.05 * exact[r.month])
+
+
+def test_speed_outliers_parse_each_time_once(spark, sf_dir):
+    plan = tr.trip_speed_outliers(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(start_text") == plan.count("regexp_extract(end_text") == 1

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tripsense.llm import jaccard_join
@@ -94,3 +95,12 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 101), (101, 100), (7, 7), (None, 3)]
     roots = component_roots(spark.createDataFrame(links, "a long, b long"))
     assert {tuple(r) for r in roots.collect()} == {(i, 0) for i in range(61)} | {(100, 100), (101, 100)}
+
+
+def test_shared_shingles_travel_in_few_bytes():
+    rng = random.Random(7)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(300)) for _ in range(200)]
+    rows = pa.Table.from_batches(jaccard_join._shared_rows(5, 75, 4)([pa.RecordBatch.from_pydict({"text": texts})]))
+    assert rows["hashes"].null_count == 0
+    size = sum(len(b) for c in ("hashes", "nodes") for b in rows[c].to_pylist())
+    assert size < 11 * sum(rows["entries"].to_pylist())

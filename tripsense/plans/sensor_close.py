@@ -90,8 +90,10 @@ def close_week(spark: SparkSession, decoded: DataFrame, run_week: date, folder:
     touched = winners.where(F.col("observed_at").isNotNull()).groupBy(
         F.trunc("observed_at", "month").alias("month"), F.to_date("observed_at").alias("day"),
     ).agg(F.count(F.lit(1)).alias("n_stored")).persist(StorageLevel.MEMORY_AND_DISK)
-    # Joining by month as well lets Spark read only the months that hold a touched day.
-    held = readings_table(spark, folder).where(F.col("batch_id") <= run).withColumn("day", F.to_date("observed_at"))
+    # The months are named, so that Spark reads only those that hold a touched day.
+    months = [r["month"] for r in touched.select("month").distinct().toLocalIterator()]
+    held = readings_table(spark, folder).where((F.col("batch_id") <= run) & F.col("month").isin(months)).withColumn(
+        "day", F.to_date("observed_at"))
     write_batch(location_daily_stats(held.join(touched, ["month", "day"], "left_semi")), f"{folder}/statistics", run)
     statistics = read_batches(spark, f"{folder}/statistics", STATISTICS_DDL).where(F.col("batch_id") == run)
     after = statistics.groupBy("day").agg(F.sum("n_readings").alias("n_readings"), F.count(F.lit(1)).alias("n_locations"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -111,3 +113,21 @@ def test_late_files_in_any_batches(spark, data_root):
     lines.join(early, "file_name", "left_semi").write.parquet(f"{source}/a/trip_lines.parquet")
     trip_streams.trip_stream_late_files(spark, f"{source}/a", work, files_per_batch=2)
     assert_same_rows(trip_streams.trip_stream_late_files(spark, folder, work), expected)
+
+
+def test_close_reads_only_the_months_it_touches(spark, monkeypatch):
+    header = "DATA_INICIO;DATA_FIM;CATEGORIA;LOCAL_INICIO;LOCAL_FIM;DISTANCIA;PROPOSITO"
+    work, read = new_work_dir(spark, "test-close"), []
+
+    def noted(rows):
+        read.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return daily_summary(rows)
+
+    monkeypatch.setattr(trip_close.daily, "daily_summary", noted)
+    for month in (3, 4):  # made-up landing files
+        lines = spark.createDataFrame(
+            [(f"{month}.csv", f"2026-0{month}-09", i, line) for i, line in enumerate(
+                [header, f"0{month}-07-2026 09:00;0{month}-07-2026 10:00;Negocio;A;B;5;"], 1)],
+            "file_name string, arrived_at string, line_no int, line string").withColumn("arrived_at", F.col("arrived_at").cast("timestamp_ntz"))
+        assert trip_close.close_month(spark, lines, date(2026, month, 1), work)
+    assert any(re.search(r"trip_month#\d+ = 2026-04-01", plan) for plan in read)

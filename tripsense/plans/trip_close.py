@@ -90,8 +90,10 @@ def close_month(spark: SparkSession, lines: DataFrame, run_month: date, folder:
         rows = spark.read.schema(ROWS_DDL).parquet(f"{folder}/rows").where("trip_date IS NOT NULL")
         loaded = rows.where(F.col("batch_id") == run).groupBy("trip_month", "trip_date").agg(
             F.count(F.lit(1)).alias("n_rows")).persist(StorageLevel.MEMORY_AND_DISK)
-        # Joining by month as well lets Spark read only the months that hold a touched day.
-        touched = rows.where(F.col("batch_id") <= run).join(loaded, ["trip_month", "trip_date"], "left_semi")
+        # The months are named, so that Spark reads only those that hold a touched day.
+        months = [r["trip_month"] for r in loaded.select("trip_month").distinct().toLocalIterator()]
+        touched = rows.where((F.col("batch_id") <= run) & F.col("trip_month").isin(months)).join(
+            loaded, ["trip_month", "trip_date"], "left_semi")
         # Both states come from the rows, which a repeated run finds unchanged, not from the table being replaced.
         after = daily.daily_summary(touched).persist(StorageLevel.MEMORY_AND_DISK)
         before = daily.daily_summary(touched.where(F.col("batch_id") < run))

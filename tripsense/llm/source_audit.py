@@ -23,7 +23,7 @@ from tripsense.session import new_work_dir
 #: Runs of letters and of characters beyond ASCII.
 TERMS = WordRule.of(bytes(b for b in range(128) if not chr(b).isalpha()), fold_case=True)
 #: Chunks that a task counts before it sends them on.
-BATCH_CHUNKS = 1 << 21
+BATCH_CHUNKS = 1 << 20
 #: Bytes of text whose chunks one task merges.
 BUCKET_BYTES = 1 << 24
 #: Terms that one task compares, and shares that it holds at once for that.

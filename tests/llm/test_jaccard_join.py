@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tripsense.llm import jaccard_join
-from tripsense.llm.components import component_roots
+from tripsense.llm.components import component_roots, local_stars
 from tripsense.llm.jaccard_join import similar_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -97,6 +97,27 @@ def test_components_of_a_long_chain(spark):
     assert {tuple(r) for r in roots.collect()} == {(i, 0) for i in range(61)} | {(100, 100), (101, 100)}
 
 
+def test_chained_groups_are_handed_on_as_one_star():
+    """Each further link of a chain would cost the search for components another step over all links."""
+    n = 40
+    rows = pa.table({"shingle": np.repeat(np.arange(n), 2), "size": np.full(2 * n, 9),
+                     "root": np.stack([np.arange(n), np.arange(n) + 1], 1).ravel()})
+    chained = jaccard_join._chained(75)(rows)
+    assert sorted(zip(*(chained[c].to_pylist() for c in "ab"), strict=True)) == [(i, 0) for i in range(1, n + 1)]
+
+
+def test_local_stars_keep_the_components():
+    rng = random.Random(3)
+    for size in (0, 1, 30, 80):
+        a, b = (np.array([rng.randrange(-50, 50) for _ in range(size)], np.int64) for _ in range(2))
+        root = {int(x): int(x) for x in (*a, *b)}
+        for _ in root:
+            for x, y in zip(a.tolist(), b.tolist(), strict=True):
+                root[x] = root[y] = min(root[x], root[y])
+        nodes, roots = local_stars(a, b)
+        assert dict(zip(nodes.tolist(), roots.tolist(), strict=True)) == {x: r for x, r in root.items() if x != r}
+
+
 def test_shared_shingles_travel_in_few_bytes():
     rng = random.Random(7)
     texts = [" ".join(str(rng.randrange(10**6)) for _ in range(300)) for _ in range(200)]
